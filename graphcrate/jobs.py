@@ -403,3 +403,205 @@ def import_graph_rerun(spark, tables_dir):
 def copy_graph_job(spark, tables_dir):
     """Every label copied over a target holding person_replica as social.person."""
     return copy_graph(source_graph(spark, tables_dir), _replica_target(spark, tables_dir), storage.new_work_path(spark, "copy"))
+
+
+# --- reference SQL ---------------------------------------------------------------
+# What some of the jobs above return, stated in plain SQL over the same tables
+# (DuckDB dialect), used to test them.
+
+SCAN_PERSON_SQL = "SELECT * FROM person"
+
+SCAN_TRANSFER_SQL = "SELECT * FROM transfer"
+
+FOLLOWS_WITH_RANK_ZERO_SQL = """
+SELECT _srcId, _dstId, CAST(0 AS BIGINT) AS _rank, since, weight, note, updated_at FROM follows
+"""
+
+LATEST_TRANSFER_PER_KEY_SQL = """
+SELECT * FROM transfer
+QUALIFY row_number() OVER (
+    PARTITION BY _srcId, _dstId, _rank
+    ORDER BY updated_at DESC, amount DESC NULLS LAST, currency DESC NULLS LAST, ts DESC NULLS LAST,
+             channel DESC NULLS LAST, status DESC NULLS LAST, memo DESC NULLS LAST) = 1
+"""
+
+LATEST_FOLLOWS_PER_KEY_SQL = """
+SELECT * FROM follows
+QUALIFY row_number() OVER (
+    PARTITION BY _srcId, _dstId, _rank
+    ORDER BY updated_at DESC, since DESC NULLS LAST, weight DESC NULLS LAST, note DESC NULLS LAST) = 1
+"""
+
+LATEST_ACCOUNT_PER_ID_SQL = """
+SELECT * FROM account
+QUALIFY row_number() OVER (
+    PARTITION BY _vertexId
+    ORDER BY updated_at DESC, owner DESC NULLS LAST, currency DESC NULLS LAST, opened DESC NULLS LAST,
+             balance DESC NULLS LAST, status DESC NULLS LAST, cutoff DESC NULLS LAST) = 1
+"""
+
+_LATEST_PERSON = """
+SELECT * FROM person
+QUALIFY row_number() OVER (
+    PARTITION BY _vertexId
+    ORDER BY updated_at DESC, name DESC NULLS LAST, age DESC NULLS LAST, email DESC NULLS LAST,
+             city DESC NULLS LAST, home DESC NULLS LAST, signup_ts DESC NULLS LAST,
+             score DESC NULLS LAST, bio DESC NULLS LAST) = 1
+"""
+
+PERSON_OVER_REPLICA_SQL = f"""
+WITH w AS ({_LATEST_PERSON})
+SELECT * FROM w
+UNION ALL
+SELECT * FROM person_replica r WHERE NOT EXISTS (SELECT 1 FROM person p WHERE p._vertexId = r._vertexId)
+"""
+
+PERSON_OVER_REPLICA_OUTCOMES_SQL = f"""
+WITH w AS ({_LATEST_PERSON}),
+j AS (
+    SELECT CASE
+        WHEN r._vertexId IS NULL THEN 'inserted'
+        WHEN w._vertexId IS NULL THEN 'kept'
+        WHEN w.name IS NOT DISTINCT FROM r.name AND w.age IS NOT DISTINCT FROM r.age
+         AND w.email IS NOT DISTINCT FROM r.email AND w.city IS NOT DISTINCT FROM r.city
+         AND w.home IS NOT DISTINCT FROM r.home AND w.signup_ts IS NOT DISTINCT FROM r.signup_ts
+         AND w.score IS NOT DISTINCT FROM r.score AND w.bio IS NOT DISTINCT FROM r.bio
+         AND w.updated_at IS NOT DISTINCT FROM r.updated_at THEN 'unchanged'
+        ELSE 'replaced' END AS outcome
+    FROM w FULL OUTER JOIN person_replica r ON w._vertexId = r._vertexId
+)
+SELECT outcome, count(*) AS n_ids FROM j GROUP BY outcome
+"""
+
+_LABEL_ROWS = """
+    SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, count(*) AS n_rows,
+           count(DISTINCT _vertexId) AS n_keys FROM person
+    UNION ALL SELECT 'social', 'edge', 'follows', count(*),
+           (SELECT count(*) FROM (SELECT DISTINCT _srcId, _dstId, _rank FROM follows)) FROM follows
+    UNION ALL SELECT 'pay', 'tag', 'account', count(*), count(DISTINCT _vertexId) FROM account
+    UNION ALL SELECT 'pay', 'edge', 'transfer', count(*),
+           (SELECT count(*) FROM (SELECT DISTINCT _srcId, _dstId, _rank FROM transfer)) FROM transfer
+"""
+
+LABEL_CENSUS_SQL = f"""
+WITH labels AS (SELECT DISTINCT space, kind, label FROM label_schema),
+counts AS ({_LABEL_ROWS})
+SELECT l.space, l.kind, l.label, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(c.n_keys, 0) AS BIGINT) AS n_keys
+FROM labels l LEFT JOIN counts c USING (space, kind, label)
+"""
+
+EXPORT_ROWS_PER_LABEL_SQL = f"""
+WITH labels AS (SELECT DISTINCT space, kind, label FROM label_schema),
+counts AS ({_LABEL_ROWS})
+SELECT l.space, l.kind, l.label, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_read,
+       CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_written
+FROM labels l LEFT JOIN counts c USING (space, kind, label)
+"""
+
+EXPORT_CHECK_SQL = f"""
+WITH labels AS (SELECT DISTINCT space, kind, label FROM label_schema),
+counts AS ({_LABEL_ROWS})
+SELECT l.space, l.kind, l.label, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_source,
+       CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_dump, CAST(0 AS BIGINT) AS rows_missing,
+       CAST(0 AS BIGINT) AS rows_extra
+FROM labels l LEFT JOIN counts c USING (space, kind, label)
+"""
+
+COPY_OVER_REPLICA_SQL = f"""
+WITH labels AS (SELECT DISTINCT space, kind, label FROM label_schema),
+counts AS ({_LABEL_ROWS}),
+stored AS (
+    SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, count(*) AS n FROM (
+        SELECT _vertexId FROM person UNION SELECT _vertexId FROM person_replica)
+)
+SELECT l.space, l.kind, l.label, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_read,
+       CAST(coalesce(s.n, c.n_keys, 0) AS BIGINT) AS rows_stored
+FROM labels l LEFT JOIN counts c USING (space, kind, label) LEFT JOIN stored s USING (space, kind, label)
+"""
+
+TRANSFER_COUNT_SQL = """
+SELECT 'pay' AS space, 'edge' AS kind, 'transfer' AS label, count(*) AS rows_counted FROM transfer
+"""
+
+REPEATED_KEYS_SQL = """
+WITH per_key AS (
+    SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, count(*) AS c,
+           count(DISTINCT (name, age, email, city, home, signup_ts, score, bio, updated_at)) AS d
+    FROM person GROUP BY _vertexId
+    UNION ALL SELECT 'social', 'edge', 'follows', count(*), count(DISTINCT (since, weight, note, updated_at))
+    FROM follows GROUP BY _srcId, _dstId, _rank
+    UNION ALL SELECT 'pay', 'tag', 'account', count(*),
+           count(DISTINCT (owner, currency, opened, balance, status, cutoff, updated_at))
+    FROM account GROUP BY _vertexId
+    UNION ALL SELECT 'pay', 'edge', 'transfer', count(*),
+           count(DISTINCT (amount, currency, ts, channel, status, memo, updated_at))
+    FROM transfer GROUP BY _srcId, _dstId, _rank
+)
+SELECT space, kind, label, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_keys,
+       count(*) FILTER (WHERE c > 1) AS n_repeated_keys, CAST(sum(c) - sum(d) AS BIGINT) AS n_extra_copies,
+       max(c) AS max_rows_per_key
+FROM per_key GROUP BY space, kind, label
+"""
+
+DANGLING_ENDPOINTS_SQL = """
+SELECT 'social' AS space, 'follows' AS label, count(*) AS n_edges,
+       count(*) FILTER (WHERE s._vertexId IS NULL) AS n_dangling_src,
+       count(*) FILTER (WHERE d._vertexId IS NULL) AS n_dangling_dst,
+       count(*) FILTER (WHERE s._vertexId IS NULL OR d._vertexId IS NULL) AS n_dangling_any,
+       count(*) FILTER (WHERE e._srcId = e._dstId) AS n_self_loops
+FROM follows e
+LEFT JOIN (SELECT DISTINCT _vertexId FROM person) s ON e._srcId = s._vertexId
+LEFT JOIN (SELECT DISTINCT _vertexId FROM person) d ON e._dstId = d._vertexId
+UNION ALL
+SELECT 'pay', 'transfer', count(*),
+       count(*) FILTER (WHERE s._vertexId IS NULL),
+       count(*) FILTER (WHERE d._vertexId IS NULL),
+       count(*) FILTER (WHERE s._vertexId IS NULL OR d._vertexId IS NULL),
+       count(*) FILTER (WHERE e._srcId = e._dstId)
+FROM transfer e
+LEFT JOIN (SELECT DISTINCT _vertexId FROM account) s ON e._srcId = s._vertexId
+LEFT JOIN (SELECT DISTINCT _vertexId FROM account) d ON e._dstId = d._vertexId
+"""
+
+LABEL_SCHEMA_SQL = "SELECT * FROM label_schema"
+
+EMPTY_LABEL_TABLES_SQL = """
+SELECT space, kind, label, CAST(count(*) AS INTEGER) AS n_columns, CAST(0 AS BIGINT) AS n_rows
+FROM (SELECT DISTINCT space, kind, label, position FROM label_schema) GROUP BY space, kind, label
+"""
+
+SKIPPED_DUMP_ENTRIES_SQL = """
+WITH e AS (SELECT DISTINCT dump_id, file_name FROM dump_lines),
+p AS (
+    SELECT dump_id, file_name, string_split(file_name, '/') AS parts,
+           len(string_split(file_name, '/')) AS depth
+    FROM e
+),
+n AS (
+    SELECT *, parts[len(parts)] AS name,
+           string_split(parts[1], '__') AS folder_parts,
+           CASE WHEN suffix(parts[len(parts)], '.csv')
+                THEN string_split(left(parts[len(parts)], length(parts[len(parts)]) - 4), '__')
+                ELSE string_split(parts[len(parts)], '__') END AS name_parts
+    FROM p
+),
+c AS (
+    SELECT *,
+           len(folder_parts) = 3 AND len(list_filter(folder_parts, lambda x: x = '')) = 0
+               AND folder_parts[1] IN ('tag', 'edge') AS folder_ok,
+           len(name_parts) = 3 AND len(list_filter(name_parts, lambda x: x = '')) = 0 AS three,
+           name_parts[1] IN ('tag', 'edge') AS kind_ok
+    FROM n
+)
+SELECT dump_id, file_name,
+       CASE WHEN depth > 2 THEN 'nested'
+            WHEN depth = 2 AND NOT folder_ok THEN 'nested'
+            WHEN NOT suffix(name, '.csv') THEN 'not_csv'
+            WHEN depth = 1 AND NOT three THEN 'bad_name'
+            WHEN depth = 1 AND NOT kind_ok THEN 'unknown_kind'
+       END AS reason
+FROM c
+WHERE depth > 2 OR (depth = 2 AND NOT folder_ok) OR NOT suffix(name, '.csv')
+   OR (depth = 1 AND (NOT three OR NOT kind_ok))
+"""

@@ -116,18 +116,24 @@ def records(lines: DataFrame) -> DataFrame:
     possible states at the block start, each line's state and the last record
     start so far. A small table of blocks then resolves the real state at each
     block start across the file, and is joined back. Lines starting outside a
-    quote start a record; single-line records (the common case) need no further
-    shuffle, and only the lines of multi-line records are grouped.
+    quote start a record, and lines are grouped by the line their record
+    starts on.
     """
     blk_w, upto, per_file = _prefix_windows()
+    # Shuffle lines to their (file, block) first and classify them after the
+    # shuffle: the regular expressions then run in parallel however the input
+    # is split, and both uses of the shuffled lines below share one exchange.
     x = lines.select(
         *FILE,
         "line_no",
         "delimiter",
         "line",
+        F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("blk"),
+    ).repartition(*FILE, "blk")
+    x = x.select(
+        "*",
         csvtext.opens_quote_from_record_start(F.col("line"), F.col("delimiter")).alias("a"),
         csvtext.opens_quote_from_inside(F.col("line"), F.col("delimiter")).alias("b"),
-        F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("blk"),
     )
     # g: 0 identity, 1 flip, 2 constant "outside", 3 constant "inside".
     g = (
@@ -208,24 +214,17 @@ def records(lines: DataFrame) -> DataFrame:
         # Still inside a quote after this line?
         F.when(s == 0, F.col("a")).otherwise(F.col("b")).alias("e"),
     )
-    one_line = (F.col("s") == 0) & ~F.col("a")
-    single = x.filter(one_line).select(*FILE, "line_no", "delimiter", F.col("line").alias("text"))
-    grouped = (
-        x.filter(~one_line)
-        .groupBy(*FILE, "rec")
-        .agg(
-            F.first("delimiter").alias("delimiter"),
-            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
-            F.max_by("e", "line_no").alias("open_at_end"),
-        )
+    grouped = x.groupBy(*FILE, "rec").agg(
+        F.first("delimiter").alias("delimiter"),
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
+        F.max_by("e", "line_no").alias("open_at_end"),
     )
     # A quote still open at the end of the file runs to the end, final LF included.
     text = F.concat(
         F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
         F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
     )
-    joined = grouped.select(*FILE, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
-    return single.unionByName(joined)
+    return grouped.select(*FILE, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
 
 
 def parse(recs: DataFrame) -> DataFrame:

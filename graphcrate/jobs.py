@@ -193,10 +193,10 @@ def conform_follows(spark, tables_dir):
 def reject_report(spark, tables_dir):
     """Per dump, label and reason, how many dump records an import refuses."""
     cat = catalog_of(spark, tables_dir)
-    lines = lines_of(spark, tables_dir)
+    staged = dumpread.stage_records(lines_of(spark, tables_dir), storage.new_work_path(spark, "records"))
     parts = []
     for ref in cat:
-        c = dumpread.rejected(dumpread.conform_label(lines, ref, cat[ref]))
+        c = dumpread.rejected(dumpread.conform_records(dumpread.staged_label(staged, ref), ref, cat[ref]))
         parts.append(
             c.groupBy("dump_id", "reason")
             .agg(F.count(F.lit(1)).alias("n_records"))
@@ -605,3 +605,62 @@ FROM c
 WHERE depth > 2 OR (depth = 2 AND NOT folder_ok) OR NOT suffix(name, '.csv')
    OR (depth = 1 AND (NOT three OR NOT kind_ok))
 """
+
+
+# --- delivery and streams --------------------------------------------------------
+
+
+def write_batches_job(spark, tables_dir):
+    """Every pay.transfer row delivered in batches of at most 512 to a landing folder; the receipts."""
+    from graphcrate.sinks.batchfiles import folder_sender
+
+    base = storage.new_work_path(spark, "deliver")
+    return write_batches(
+        source_graph(spark, tables_dir).table(TRANSFER), folder_sender(f"{base}/store"), f"{base}/receipts", 512
+    )
+
+
+def deliver_graph(spark, tables_dir):
+    """Every label delivered in batches of at most 512, tags before edges; a summary per label."""
+    from graphcrate.plans import deliver
+    from graphcrate.sinks.batchfiles import folder_sender
+
+    base = storage.new_work_path(spark, "deliver")
+    return deliver.deliver_graph(
+        source_graph(spark, tables_dir), lambda ref: folder_sender(f"{base}/store/{ref.dir_name}"), f"{base}/receipts"
+    )
+
+
+def deliver_graph_resume(spark, tables_dir):
+    """A delivery stopped after its first window of batches, then resumed; rows acknowledged per label."""
+    from graphcrate.plans import deliver
+    from graphcrate.sinks.batchfiles import folder_sender
+
+    base = storage.new_work_path(spark, "deliver")
+    g = source_graph(spark, tables_dir)
+    def sender(ref):
+        return folder_sender(f"{base}/store/{ref.dir_name}")
+
+    deliver.deliver_graph_resumable(g, sender, f"{base}/acks", max_batches_per_partition=3, ack_every=2)
+    deliver.deliver_graph_resumable(g, sender, f"{base}/acks", ack_every=16)
+    return deliver.acknowledged(g, f"{base}/acks")
+
+
+def upsert_transfer_stream(spark, tables_dir):
+    """pay.transfer read as a stream of edge versions and kept current per edge key."""
+    from graphcrate.streaming.upsert_stream import run_upsert_stream
+
+    schema = table(spark, tables_dir, "transfer").schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "transfer.parquet").parquet(tables_dir)
+    return run_upsert_stream(stream, list(TRANSFER.keys), storage.new_work_path(spark, "transferstream"))
+
+
+def import_dump_stream(spark, tables_dir):
+    """dump_lines read as a stream of whole dumps, each imported as it arrives; rows stored per label."""
+    from graphcrate.streaming.dump_stream import run_dump_stream
+
+    cat = catalog_of(spark, tables_dir)
+    schema = table(spark, tables_dir, "dump_lines").schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "dump_lines.parquet").parquet(tables_dir)
+    graph = run_dump_stream(stream, storage.new_work_path(spark, "dumpstream"), cat)
+    return census.label_inventory(graph).select("space", "kind", "label", F.col("n_rows").alias("rows_stored"))

@@ -32,27 +32,34 @@ ACK_SCHEMA = "label string, partition int, batch int, first_row long, n_rows int
 Sender = Callable[[list[dict]], object]
 
 
-def _chunks(batches, size: int):
-    """Regroup an iterator of Arrow record batches into lists of slices holding ``size`` rows."""
-    buf, n = [], 0
-    for rb in batches:
-        off = 0
-        while off < rb.num_rows:
-            take = min(size - n, rb.num_rows - off)
-            buf.append(rb.slice(off, take))
-            n += take
-            off += take
-            if n == size:
-                yield buf, n
-                buf, n = [], 0
-    if n:
-        yield buf, n
+def _batching(size: int):
+    """Functions regrouping Arrow record batches into lists of slices of ``size`` rows.
 
+    Built as closures so that they travel to executors by value with the task
+    code that uses them.
+    """
+
+    def chunks(batches):
+        buf, n = [], 0
+        for rb in batches:
+            off = 0
+            while off < rb.num_rows:
+                take = min(size - n, rb.num_rows - off)
+                buf.append(rb.slice(off, take))
+                n += take
+                off += take
+                if n == size:
+                    yield buf, n
+                    buf, n = [], 0
+        if n:
+            yield buf, n
+
+    def rows(slices) -> list[dict]:
+        import pyarrow as pa
 
-def _rows(slices) -> list[dict]:
-    import pyarrow as pa
+        return pa.Table.from_batches(slices).to_pylist()
 
-    return pa.Table.from_batches(slices).to_pylist()
+    return chunks, rows
 
 
 def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: int = 512) -> DataFrame:
@@ -63,6 +70,7 @@ def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: i
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    chunks, rows_of = _batching(batch_size)
 
     def deliver(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -70,8 +78,8 @@ def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: i
 
         part = TaskContext.get().partitionId()
         receipts = []
-        for b, (slices, n) in enumerate(_chunks(batches, batch_size)):
-            send(_rows(slices))
+        for b, (slices, n) in enumerate(chunks(batches)):
+            send(rows_of(slices))
             receipts.append((part, b, n))
         if receipts:
             p, bt, n = zip(*receipts)
@@ -100,11 +108,14 @@ def deliver_resumable(
     ack_path: str,
     batch_size: int = 512,
     ack_every: int = 16,
+    max_batches_per_partition: int | None = None,
 ) -> None:
     """Send ``df`` in batches, skipping batches already acknowledged under ``ack_path``.
 
     Acknowledgements are JSON lines files ``<ack_path>/<label>/p<partition>-<first batch>.json``,
-    one per group of up to ``ack_every`` batches.
+    one per group of up to ``ack_every`` batches. With
+    ``max_batches_per_partition`` a run stops each partition after that many
+    newly sent batches; the next run resumes after them.
     """
     spark = df.sparkSession
     done_rows = {
@@ -117,6 +128,7 @@ def deliver_resumable(
     # One entry per input partition at most: bounded by the partition count.
     done = spark.sparkContext.broadcast(done_rows)
     target = f"{ack_path.rstrip('/')}/{label}"
+    chunks, rows_of = _batching(batch_size)
 
     def deliver(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -137,9 +149,13 @@ def deliver_resumable(
                     out.write("".join(json.dumps(a) + "\n" for a in pending).encode())
                 pending.clear()
 
-        for b, (slices, n) in enumerate(_chunks(batches, batch_size)):
+        sent = 0
+        for b, (slices, n) in enumerate(chunks(batches)):
+            if max_batches_per_partition is not None and sent >= max_batches_per_partition:
+                break
             if b >= skip_batches:
-                send(_rows(slices))
+                send(rows_of(slices))
+                sent += 1
                 pending.append(
                     {"label": label, "partition": part, "batch": b, "first_row": first_row, "n_rows": n}
                 )

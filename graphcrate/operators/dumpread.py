@@ -121,6 +121,32 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.filter(F.col(REASON_TMP).isNotNull()).select(*META, F.col(REASON_TMP).alias(REASON))
 
 
+def stage_records(lines: DataFrame, path: str) -> DataFrame:
+    """Parse the records of every data file once and write them to ``path``.
+
+    The staged table (dump_id, file_name, line_no, fields) is partitioned by
+    kind, space and label, so each label's later work reads only its own
+    partition. Returns the staged table.
+    """
+    routed = routed_lines(lines)
+    files = routed.filter(F.col("line_no") == 1).select(*dumps.FILE, "kind", "space", "label")
+    recs = parsed(routed.select(*dumps.LINES_COLUMNS)).select(*META, "fields")
+    recs.join(files, dumps.FILE).write.partitionBy("kind", "space", "label").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:
+    """One label's records out of a staged table."""
+    return staged.filter(
+        (F.col("kind") == ref.kind) & (F.col("space") == ref.space) & (F.col("label") == ref.label)
+    ).select(*META, "fields")
+
+
+def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
+    """Type one label's parsed records (dump_id, file_name, line_no, fields)."""
+    return conform(bind_records(recs, schema.fieldNames()), schema, KEY_COLUMNS[ref.kind])
+
+
 def conform_label(lines: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
     """Type one label's dump records: meta, reason and typed columns for every data record."""
     bound = label_text_records(lines, ref, schema.fieldNames())

@@ -36,3 +36,27 @@ def observed_count(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 def observed_value(obs: Observation) -> int:
     return int(obs.get.get("n", 0) or 0)
+
+
+def in_load_order(labels, work, max_parallel: int = 8) -> dict:
+    """Run ``work(ref)`` for every label: all tags first, then all edges.
+
+    Labels of one phase run as concurrent Spark jobs submitted from driver
+    threads, so small labels do not leave the cluster idle while a large one
+    runs; no edge label starts before every tag label has finished. Returns
+    ``{ref: result}``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from graphcrate.graph import EDGE, TAG
+
+    labels = list(labels)
+    results = {}
+    for kind in (TAG, EDGE):
+        phase = [r for r in labels if r.kind == kind]
+        if not phase:
+            continue
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(phase)))) as pool:
+            for ref, res in zip(phase, pool.map(work, phase)):
+                results[ref] = res
+    return results

@@ -35,7 +35,7 @@ from graphcrate.functions.ordering import col, latest_per_key
 from graphcrate.graph import KEY_COLUMNS, REASON_TMP, Catalog, Graph, LabelRef, load_order
 from graphcrate.operators import dumpread
 from graphcrate.operators.upsert import replace_into
-from graphcrate.plans.common import commit_parquet
+from graphcrate.plans.common import commit_parquet, in_load_order
 from graphcrate.sources import dumps
 
 REPORT_SCHEMA = (
@@ -65,17 +65,14 @@ def skipped_entries(lines: DataFrame, catalog: Catalog | None = None) -> DataFra
     return routed.select("dump_id", "file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def untyped_catalog(lines: DataFrame) -> Catalog:
-    """Catalog of all-string columns built from the headers of the dumps' data files.
+def untyped_catalog_of_staged(staged: DataFrame) -> Catalog:
+    """Catalog of all-string columns built from the headers of staged data files.
 
     A label's columns are its key columns, then the other header names in
     order of first appearance (by dump, file, position). Headers are one row
     per file, so only file metadata reaches the driver.
     """
-    routed = dumpread.routed_lines(lines).filter(F.col("line_no") == 1)
-    hdr = dumps.parse(dumps.records(routed.select(*dumps.LINES_COLUMNS)))
-    hdr = hdr.join(routed.select(*dumps.FILE, "kind", "space", "label"), dumps.FILE)
-    rows = hdr.select("dump_id", "file_name", "kind", "space", "label", "fields").collect()
+    rows = staged.filter(F.col("line_no") == 1).select("dump_id", "file_name", "kind", "space", "label", "fields").collect()
     cols: dict[LabelRef, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.dump_id, r.file_name)):
         ref = LabelRef(r.space, r.kind, r.label)
@@ -86,23 +83,29 @@ def untyped_catalog(lines: DataFrame) -> Catalog:
     return Catalog({ref: T.StructType([T.StructField(n, T.StringType()) for n in names]) for ref, names in cols.items()})
 
 
-def _label_stats(conformed: DataFrame, ref: LabelRef, existing: DataFrame | None) -> tuple[dict, dict, int]:
-    """Per dump: (rows_read, rows_rejected); per dump: keys first stored; stored keys before any dump."""
+def _label_stats(conformed: DataFrame, ref: LabelRef, stored: DataFrame | None) -> DataFrame:
+    """Per dump: records read, records refused, and keys stored for the first time by it.
+
+    Keys already in ``stored`` before any dump count under dump_id null.
+    """
     keys = [col(k) for k in ref.keys]
-    per_dump = {
-        r.dump_id: (r.n, r.rej)
-        for r in conformed.groupBy("dump_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(REASON_TMP).isNotNull()).alias("rej"))
-        .collect()
-    }
+    per_dump = conformed.groupBy("dump_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(REASON_TMP).isNotNull()).alias("rej"),
+        F.lit(0).cast("bigint").alias("new"),
+    )
     firsts = conformed.filter(F.col(REASON_TMP).isNull()).groupBy(*keys).agg(F.min("dump_id").alias("first"))
-    base = 0
-    if existing is not None:
-        stored = existing.select(*keys).distinct()
-        base = stored.count()
-        firsts = firsts.join(stored, list(ref.keys), "left_anti")
-    new_keys = {r.first: r.n for r in firsts.groupBy("first").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return per_dump, new_keys, base
+    if stored is not None:
+        before = stored.select(*keys).distinct()
+        firsts = firsts.join(before, list(ref.keys), "left_anti").unionByName(
+            before.select(*keys, F.lit(None).cast("string").alias("first"))
+        )
+    new = firsts.groupBy(F.col("first").alias("dump_id")).agg(
+        F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("rej"), F.count(F.lit(1)).alias("new")
+    )
+    return per_dump.unionByName(new).select(
+        F.lit(ref.space).alias("space"), F.lit(ref.kind).alias("kind"), F.lit(ref.label).alias("label"), "*"
+    )
 
 
 def import_dumps(
@@ -117,41 +120,49 @@ def import_dumps(
     string and the labels come from the dumps' headers.
     """
     spark = lines.sparkSession
-    if catalog is None:
-        catalog = untyped_catalog(lines)
-    dump_ids = sorted(r.dump_id for r in lines.select("dump_id").distinct().collect())
-
-    commit_parquet(skipped_entries(lines, catalog), f"{out}/{SKIPPED_DIR}")
-
     run = storage.new_work_path(spark, "import")
-    report: list[tuple] = []
     try:
-        for ref in catalog:
+        staged = dumpread.stage_records(lines, f"{run}/records")
+        if catalog is None:
+            catalog = untyped_catalog_of_staged(staged)
+        dump_ids = sorted(r.dump_id for r in lines.select("dump_id").distinct().collect())
+        commit_parquet(skipped_entries(lines, catalog), f"{out}/{SKIPPED_DIR}")
+
+        def load(ref: LabelRef) -> DataFrame:
             schema = catalog[ref]
             keys = list(ref.keys)
-            staged_path = f"{run}/{ref.dir_name}"
-            dumpread.conform_label(lines, ref, schema).write.parquet(staged_path)
-            conformed = spark.read.parquet(staged_path)
-
+            conformed = dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema)
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
-
             stored = None
             if existing is not None and ref in existing:
                 stored = existing[ref].select(*[col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
             acc = dumpread.accepted(conformed, schema)
             winners = latest_per_key(acc, keys, dumpread.META).select(*[col(n) for n in schema.fieldNames()])
             commit_parquet(replace_into(stored, winners, keys), f"{out}/{ref.dir_name}")
+            return _label_stats(conformed, ref, stored)
 
-            per_dump, new_keys, base = _label_stats(conformed, ref, stored)
-            total = base
-            for d in dump_ids:
-                total += new_keys.get(d, 0)
-                n, rej = per_dump.get(d, (0, 0))
-                report.append((d, ref.space, ref.kind, ref.label, n, rej, total))
+        stats = list(in_load_order(catalog, load).values())
         if existing is not None:
             for ref in existing:
                 if ref not in catalog:
                     commit_parquet(existing[ref], f"{out}/{ref.dir_name}")
+
+        totals: dict[tuple, list] = {}
+        if stats:
+            all_stats = stats[0]
+            for s_ in stats[1:]:
+                all_stats = all_stats.unionByName(s_)
+            for r in all_stats.groupBy("space", "kind", "label", "dump_id").agg(
+                F.sum("n").alias("n"), F.sum("rej").alias("rej"), F.sum("new").alias("new")
+            ).collect():
+                totals[(r.space, r.kind, r.label, r.dump_id)] = [r.n, r.rej, r.new]
+        report: list[tuple] = []
+        for ref in catalog:
+            total = totals.get((ref.space, ref.kind, ref.label, None), [0, 0, 0])[2]
+            for d in dump_ids:
+                n, rej, new = totals.get((ref.space, ref.kind, ref.label, d), [0, 0, 0])
+                total += new
+                report.append((d, ref.space, ref.kind, ref.label, n, rej, total))
     finally:
         if storage.exists(spark, run):
             storage.delete(spark, run)

@@ -43,6 +43,7 @@ REPORT_SCHEMA = (
     "rows_read bigint, rows_rejected bigint, rows_stored bigint"
 )
 SKIPPED_DIR = "_skipped"
+SKIPPED_SCHEMA = "dump_id string, file_name string, reason string"
 REJECTS_DIR = "_rejects"
 REPORT_DIR = "_report"
 
@@ -125,8 +126,15 @@ def import_dumps(
         staged = dumpread.stage_records(lines, f"{run}/records")
         if catalog is None:
             catalog = untyped_catalog_of_staged(staged)
-        dump_ids = sorted(r.dump_id for r in lines.select("dump_id").distinct().collect())
-        commit_parquet(skipped_entries(lines, catalog), f"{out}/{SKIPPED_DIR}")
+        # One row per file: metadata, bounded by the number of files.
+        files = dumps.route(dumps.entries(lines)).select("dump_id", "file_name", "kind", "space", "label", "reason").collect()
+        dump_ids = sorted({r.dump_id for r in files})
+        skipped = [
+            (r.dump_id, r.file_name, r.reason or "unknown_label")
+            for r in files
+            if r.reason is not None or LabelRef(r.space, r.kind, r.label) not in catalog
+        ]
+        commit_parquet(spark.createDataFrame(skipped, SKIPPED_SCHEMA).coalesce(1), f"{out}/{SKIPPED_DIR}")
 
         def load(ref: LabelRef) -> DataFrame:
             schema = catalog[ref]

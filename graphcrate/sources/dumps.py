@@ -123,12 +123,14 @@ def records(lines: DataFrame) -> DataFrame:
     # Shuffle lines to their (file, block) first and classify them after the
     # shuffle: the regular expressions then run in parallel however the input
     # is split, and both uses of the shuffled lines below share one exchange.
+    # Keys are made non-nullable so that both uses of the shuffled lines plan
+    # the same exchange (no inferred null filters), which Spark then reuses.
     x = lines.select(
-        *FILE,
-        "line_no",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FILE],
+        F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
         "delimiter",
         "line",
-        F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("blk"),
+        F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0)).alias("blk"),
     ).repartition(*FILE, "blk")
     x = x.select(
         "*",

@@ -151,3 +151,40 @@ def conform_label(lines: DataFrame, ref: LabelRef, schema: T.StructType) -> Data
     """Type one label's dump records: meta, reason and typed columns for every data record."""
     bound = label_text_records(lines, ref, schema.fieldNames())
     return conform(bound, schema, KEY_COLUMNS[ref.kind])
+
+
+def conform_text(df: DataFrame, schema: T.StructType, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Type an all-string DataFrame (columns named like ``schema``) with the strict rules.
+
+    Returns (accepted rows with ``schema``'s types, refused rows as text with a
+    ``reason``). Columns ``schema`` has but ``df`` lacks are null; a column
+    ``df`` has but ``schema`` lacks refuses every row (``unknown_column``).
+    """
+    names = schema.fieldNames()
+    extra = [c for c in df.columns if c not in names]
+    bound = df.select(
+        *[(F.col(f"`{n}`") if n in df.columns else F.lit(None).cast("string")).alias(n) for n in names],
+        F.lit(bool(extra)).alias("unknown_column"),
+        F.lit(0).alias("n_fields"),
+        F.lit(0).alias("n_header"),
+    )
+    checks = {f.name: convert(F.col(f"`{f.name}`"), f.dataType) for f in schema.fields}
+    all_ok = F.lit(True)
+    for ok, _ in checks.values():
+        all_ok = all_ok & ok
+    key_missing = F.lit(False)
+    for k in keys:
+        key_missing = key_missing | _key_missing(F.col(f"`{k}`"))
+    reason = (
+        F.when(F.col("unknown_column"), F.lit("unknown_column"))
+        .when(key_missing, F.lit("null_key"))
+        .when(~all_ok, F.lit("bad_value"))
+    )
+    staged = bound.withColumn(REASON_TMP, reason)
+    accepted_rows = staged.filter(F.col(REASON_TMP).isNull()).select(
+        *[checks[f.name][1].cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    refused = staged.filter(F.col(REASON_TMP).isNotNull()).select(
+        *[F.col(f"`{n}`") for n in names], F.col(REASON_TMP).alias(REASON)
+    )
+    return accepted_rows, refused

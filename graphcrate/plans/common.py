@@ -60,3 +60,10 @@ def in_load_order(labels, work, max_parallel: int = 8) -> dict:
             for ref, res in zip(phase, pool.map(work, phase)):
                 results[ref] = res
     return results
+
+
+def count_transferred(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return the number of rows it wrote, counted in the same pass."""
+    counted, obs = observed_count(df)
+    write(counted)
+    return observed_value(obs)

@@ -105,19 +105,18 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared scratch folder for staged tables: the session's checkpoint folder.
+    """Shared scratch folder for staged tables.
 
-    On a cluster this is the shared folder the cluster names in
-    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``). The
-    library never invents a machine-local folder.
+    The session's checkpoint folder (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``), which on a cluster names shared
+    storage. When the session has none, a ``_graphcrate_scratch`` folder under
+    the session's warehouse directory (``spark.sql.warehouse.dir``) is used.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "no shared scratch folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_graphcrate_scratch"
     return d.rstrip("/")
 
 

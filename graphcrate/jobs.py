@@ -664,3 +664,11 @@ def import_dump_stream(spark, tables_dir):
     stream = spark.readStream.schema(schema).option("pathGlobFilter", "dump_lines.parquet").parquet(tables_dir)
     graph = run_dump_stream(stream, storage.new_work_path(spark, "dumpstream"), cat)
     return census.label_inventory(graph).select("space", "kind", "label", F.col("n_rows").alias("rows_stored"))
+
+ACKNOWLEDGED_ROWS_SQL = """
+SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, count(*) AS rows_acknowledged,
+       true AS all_batches_within_limit FROM person
+UNION ALL SELECT 'social', 'edge', 'follows', count(*), true FROM follows
+UNION ALL SELECT 'pay', 'tag', 'account', count(*), true FROM account
+UNION ALL SELECT 'pay', 'edge', 'transfer', count(*), true FROM transfer
+"""

@@ -135,3 +135,21 @@ def test_single_file_import(spark, scratch):
     assert_same([("a", "Anna", None), ("007", "Lee, J", 41), ("b", "Bo", 21)], [tuple(r) for r in rows])
     rejects = spark.read.parquet(f"{scratch}/out/_rejects/{ref.dir_name}").collect()
     assert sorted(r.reason for r in rejects) == ["bad_value", "malformed", "null_key"]
+
+
+def test_copy_equals_export_then_restore(spark, scratch):
+    from conftest import data_root
+
+    from graphcrate.plans import export
+    from graphcrate.plans.copy import copy_graph
+
+    d = os.path.join(data_root(), "sf0.01")
+    source = jobs.source_graph(spark, d)
+    target = jobs._replica_target(spark, d)
+    copy_graph(source, target, f"{scratch}/direct")
+    export.export_graph(source, f"{scratch}/dump", "|")
+    copy_graph(export.read_export(spark, f"{scratch}/dump"), target, f"{scratch}/via_text")
+    for ref in source.labels():
+        a = spark.read.parquet(f"{scratch}/direct/{ref.dir_name}").collect()
+        b = spark.read.parquet(f"{scratch}/via_text/{ref.dir_name}").collect()
+        assert_same([tuple(r) for r in a], [tuple(r) for r in b])

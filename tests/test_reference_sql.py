@@ -34,6 +34,8 @@ CASES = {
     "dump_skipped_files": (jobs.dump_skipped_files, jobs.SKIPPED_DUMP_ENTRIES_SQL),
     "write_vertex_csv": (jobs.write_vertex_csv, jobs.SCAN_PERSON_SQL),
     "write_edge_csv": (jobs.write_edge_csv, jobs.SCAN_TRANSFER_SQL),
+    "upsert_transfer_stream": (jobs.upsert_transfer_stream, jobs.LATEST_TRANSFER_PER_KEY_SQL),
+    "deliver_graph_resume": (jobs.deliver_graph_resume, jobs.ACKNOWLEDGED_ROWS_SQL),
 }
 
 

@@ -117,14 +117,16 @@ def records(lines: DataFrame) -> DataFrame:
     start so far. A small table of blocks then resolves the real state at each
     block start across the file, and is joined back. Lines starting outside a
     quote start a record, and lines are grouped by the line their record
-    starts on.
+    starts on: in place for records inside one block, through one more
+    shuffle for the few that cross a block boundary.
     """
     blk_w, upto, per_file = _prefix_windows()
-    # Shuffle lines to their (file, block) first and classify them after the
-    # shuffle: the regular expressions then run in parallel however the input
-    # is split, and both uses of the shuffled lines below share one exchange.
-    # Keys are made non-nullable so that both uses of the shuffled lines plan
-    # the same exchange (no inferred null filters), which Spark then reuses.
+    # Lines are shuffled to their (file, block) first and classified after the
+    # shuffle. Every use of the shuffled lines below (the block table, records
+    # inside a block, records across blocks) then plans the same exchange and
+    # Spark reuses it: the line text is read and shuffled once, and the
+    # classification runs in parallel however the input is split. Keys are
+    # made non-nullable so that no inferred null filter makes the uses differ.
     x = lines.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FILE],
         F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
@@ -207,6 +209,7 @@ def records(lines: DataFrame) -> DataFrame:
     s = F.when(zero, F.col("s_if0")).otherwise(F.col("s_if1"))
     x = x.select(
         *FILE,
+        "blk",
         "line_no",
         "delimiter",
         "line",
@@ -216,17 +219,35 @@ def records(lines: DataFrame) -> DataFrame:
         # Still inside a quote after this line?
         F.when(s == 0, F.col("a")).otherwise(F.col("b")).alias("e"),
     )
-    grouped = x.groupBy(*FILE, "rec").agg(
-        F.first("delimiter").alias("delimiter"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
-        F.max_by("e", "line_no").alias("open_at_end"),
+    # A record lies inside its block unless it began in an earlier block or is
+    # still open after the block's last line. Records inside a block are put
+    # together where their lines already are (the lines are partitioned by
+    # file and block, so grouping by file, block and record needs no shuffle);
+    # only the lines of records that cross a block boundary move again.
+    whole_blk = Window.partitionBy(*FILE, "blk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    # A quote still open at the end of the file runs to the end, final LF included.
-    text = F.concat(
-        F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
-        F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
+    x = x.withColumn("tail", F.last(F.struct("rec", "e")).over(whole_blk))
+    crossing = (F.col("rec") <= F.col("blk") * BLOCK_LINES) | (
+        (F.col("rec") == F.col("tail.rec")) & F.col("tail.e")
     )
-    return grouped.select(*FILE, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
+
+    def assemble(df: DataFrame, keys: list[str]) -> DataFrame:
+        grouped = df.groupBy(*keys).agg(
+            F.first("delimiter").alias("delimiter"),
+            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
+            F.max_by("e", "line_no").alias("open_at_end"),
+        )
+        # A quote still open at the end of the file runs to the end, final LF included.
+        text = F.concat(
+            F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
+            F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
+        )
+        return grouped.select(*FILE, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
+
+    inside = assemble(x.filter(~crossing), [*FILE, "blk", "rec"])
+    across = assemble(x.filter(crossing), [*FILE, "rec"])
+    return inside.unionByName(across)
 
 
 def parse(recs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Two text forms exist.
 
-Plain form, the one the original dump tool writes and reads:
+Plain form, the one older dump tools write and read:
   * null is an empty field, an empty string is ``""``;
   * a value holding the delimiter, a quote, a backslash, CR or LF is quoted,
     and inside the quotes every quote and backslash is preceded by a backslash;

@@ -1,4 +1,4 @@
-"""Reading dump files the way the original tool does: only a header and a delimiter.
+"""Reading dump files the way older dump tools do: only a header and a delimiter.
 
 Every column is a string named by the header of the files read; Spark's CSV
 reader binds fields by position, trims nothing, reads an empty field as null

@@ -134,32 +134,31 @@ def records(lines: DataFrame) -> DataFrame:
         "line",
         F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0)).alias("blk"),
     ).repartition(*FILE, "blk")
+    a = F.col("a")
+    b = F.col("b")
     x = x.select(
         "*",
         csvtext.opens_quote_from_record_start(F.col("line"), F.col("delimiter")).alias("a"),
         csvtext.opens_quote_from_inside(F.col("line"), F.col("delimiter")).alias("b"),
     )
     # g: 0 identity, 1 flip, 2 constant "outside", 3 constant "inside".
-    g = (
-        F.when(F.col("a") == F.col("b"), F.col("a").cast("int") + 2)
-        .when(F.col("a"), F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    x = x.withColumn("g", g)
-    x = x.withColumn("cf", F.sum(F.when(F.col("g") == 1, 1).otherwise(0)).over(upto))
-    x = x.withColumn(
-        "lc",
+    g = F.when(a == b, a.cast("int") + 2).when(a, F.lit(1)).otherwise(F.lit(0))
+    x = x.select("*", g.alias("g"), F.sum(F.when(g == 1, 1).otherwise(0)).over(upto).alias("cf"))
+    x = x.select(
+        "*",
         F.last(
             F.when(F.col("g") >= 2, F.struct((F.col("g") - 2).alias("v"), F.col("cf").alias("cf"))),
             ignorenulls=True,
-        ).over(upto),
+        )
+        .over(upto)
+        .alias("lc"),
     )
     # Composition of the block's lines up to and including this one, then the
     # one before it (null: identity).
     p = F.when(
         F.col("lc").isNotNull(), 2 + ((F.col("lc.v") + F.col("cf") - F.col("lc.cf")) % 2)
     ).otherwise(F.col("cf") % 2)
-    x = x.withColumn("p", p).withColumn("p_prev", F.lag("p").over(blk_w))
+    x = x.select("*", p.alias("p"), F.lag(p).over(blk_w).alias("p_prev"))
 
     def apply(start: int) -> Column:
         return (
@@ -168,11 +167,12 @@ def records(lines: DataFrame) -> DataFrame:
             .otherwise((F.col("p_prev") + start) % 2)
         )
 
-    x = x.withColumn("s_if0", apply(0)).withColumn("s_if1", apply(1))
-    x = x.withColumn(
-        "ls_if0", F.last(F.when(F.col("s_if0") == 0, F.col("line_no")), ignorenulls=True).over(upto)
-    ).withColumn(
-        "ls_if1", F.last(F.when(F.col("s_if1") == 0, F.col("line_no")), ignorenulls=True).over(upto)
+    x = x.select(
+        "*",
+        apply(0).alias("s_if0"),
+        apply(1).alias("s_if1"),
+        F.last(F.when(apply(0) == 0, F.col("line_no")), ignorenulls=True).over(upto).alias("ls_if0"),
+        F.last(F.when(apply(1) == 0, F.col("line_no")), ignorenulls=True).over(upto).alias("ls_if1"),
     )
 
     blocks = x.groupBy(*FILE, "blk").agg(
@@ -183,51 +183,39 @@ def records(lines: DataFrame) -> DataFrame:
     upto_b = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_b = per_file.rowsBetween(Window.unboundedPreceding, -1)
     bflip = F.when(F.col("bp") == 1, 1).otherwise(0)
-    blocks = blocks.withColumn("cbf", F.sum(bflip).over(upto_b))
-    blocks = blocks.withColumns(
-        {
-            "cbf_before": F.coalesce(F.sum(bflip).over(before_b), F.lit(0)),
-            "lcb": F.last(
-                F.when(F.col("bp") >= 2, F.struct((F.col("bp") - 2).alias("v"), F.col("cbf").alias("cbf"))),
-                ignorenulls=True,
-            ).over(before_b),
-        }
-    )
-    blocks = blocks.withColumn(
-        "s0",
-        F.when(
-            F.col("lcb").isNotNull(), (F.col("lcb.v") + F.col("cbf_before") - F.col("lcb.cbf")) % 2
-        ).otherwise(F.col("cbf_before") % 2),
-    )
-    blocks = blocks.withColumn(
-        "last_start", F.when(F.col("s0") == 0, F.col("last0")).otherwise(F.col("last1"))
+    blocks = blocks.select("*", F.sum(bflip).over(upto_b).alias("cbf"))
+    lcb = F.last(
+        F.when(F.col("bp") >= 2, F.struct((F.col("bp") - 2).alias("v"), F.col("cbf").alias("cbf"))),
+        ignorenulls=True,
+    ).over(before_b)
+    blocks = blocks.select(
+        *FILE, "blk", "last0", "last1", F.coalesce(F.sum(bflip).over(before_b), F.lit(0)).alias("cbf_before"), lcb.alias("lcb")
     )
-    blocks = blocks.select(*FILE, "blk", "s0", F.max("last_start").over(before_b).alias("prev"))
+    s0 = F.when(
+        F.col("lcb").isNotNull(), (F.col("lcb.v") + F.col("cbf_before") - F.col("lcb.cbf")) % 2
+    ).otherwise(F.col("cbf_before") % 2)
+    last_start = F.when(s0 == 0, F.col("last0")).otherwise(F.col("last1"))
+    blocks = blocks.select(*FILE, "blk", s0.alias("s0"), F.max(last_start).over(before_b).alias("prev"))
 
     x = x.join(blocks, [*FILE, "blk"])
     zero = F.col("s0") == 0
     s = F.when(zero, F.col("s_if0")).otherwise(F.col("s_if1"))
+    rec = F.coalesce(F.when(zero, F.col("ls_if0")).otherwise(F.col("ls_if1")), F.col("prev"))
+    # e: still inside a quote after this line?
+    e = F.when(s == 0, F.col("a")).otherwise(F.col("b"))
+    whole_blk = Window.partitionBy(*FILE, "blk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     x = x.select(
-        *FILE,
-        "blk",
-        "line_no",
-        "delimiter",
-        "line",
-        "a",
-        s.alias("s"),
-        F.coalesce(F.when(zero, F.col("ls_if0")).otherwise(F.col("ls_if1")), F.col("prev")).alias("rec"),
-        # Still inside a quote after this line?
-        F.when(s == 0, F.col("a")).otherwise(F.col("b")).alias("e"),
+        *FILE, "blk", "line_no", "delimiter", "line", rec.alias("rec"), e.alias("e"),
+        F.last(F.struct(rec.alias("rec"), e.alias("e"))).over(whole_blk).alias("tail"),
     )
+
     # A record lies inside its block unless it began in an earlier block or is
     # still open after the block's last line. Records inside a block are put
     # together where their lines already are (the lines are partitioned by
     # file and block, so grouping by file, block and record needs no shuffle);
     # only the lines of records that cross a block boundary move again.
-    whole_blk = Window.partitionBy(*FILE, "blk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    x = x.withColumn("tail", F.last(F.struct("rec", "e")).over(whole_blk))
     crossing = (F.col("rec") <= F.col("blk") * BLOCK_LINES) | (
         (F.col("rec") == F.col("tail.rec")) & F.col("tail.e")
     )

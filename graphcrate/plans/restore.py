@@ -139,7 +139,10 @@ def import_dumps(
         def load(ref: LabelRef) -> DataFrame:
             schema = catalog[ref]
             keys = list(ref.keys)
-            conformed = dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema)
+            # Typed once; refused records, winners and counts all read it back.
+            typed_path = f"{run}/typed/{ref.dir_name}"
+            dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema).write.parquet(typed_path)
+            conformed = spark.read.parquet(typed_path)
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
             stored = None
             if existing is not None and ref in existing:

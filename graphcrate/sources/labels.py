@@ -88,3 +88,34 @@ def scan_dump(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return files.join(counts, dumps.FILE, "left").select(
         "file_name", "kind", "space", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_records")
     )
+
+
+def dump_graph(spark: SparkSession, path: str, sep: str = ",", catalog=None) -> Graph:
+    """A dump folder as a graph: one DataFrame of accepted records per routed label.
+
+    With a catalog, records are typed with the strict rules and refused ones
+    are left out (``graphcrate.plans.restore`` writes them as rejects); labels
+    the catalog lacks are skipped. Without one, every column stays text. No
+    deduplication: repeated keys all appear. Nothing runs until a table is used.
+    """
+    from graphcrate.graph import Catalog
+    from pyspark.sql import types as T
+
+    lines = dumps.read_dump_files(spark, path, sep)
+    routed = dumps.route(dumps.entries(lines)).filter(F.col("reason").isNull())
+    refs = {LabelRef(r.space, r.kind, r.label) for r in routed.select("kind", "space", "label").distinct().collect()}
+    tables = {}
+    schemas = {}
+    for ref in sorted(refs):
+        if catalog is not None:
+            if ref not in catalog:
+                continue
+            schema = catalog[ref]
+        else:
+            recs = dumpread.parsed(dumpread.label_lines(lines, ref))
+            names = list(KEY_COLUMNS[ref.kind]) + [n for n in _header_names(recs) if n not in KEY_COLUMNS[ref.kind]]
+            schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        schemas[ref] = schema
+        conformed = dumpread.conform_label(lines, ref, schema)
+        tables[ref] = dumpread.accepted(conformed, schema).select(*[col(n) for n in schema.fieldNames()])
+    return Graph(spark, tables, Catalog(schemas))

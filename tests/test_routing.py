@@ -56,3 +56,11 @@ def test_untyped_import_of_a_real_folder(spark, folder, scratch):
     assert got[("tag", "d")] == (1, 1)
     skipped = {r.file_name for r in spark.read.parquet(f"{scratch}/out/_skipped").collect()}
     assert {"notes.csv", "tag__s__u.CSV", "sub/tag__s__n.csv", "index__s__i.csv", "tag__s__a__b.csv"} <= skipped
+
+
+def test_dump_graph_routes_labels(spark, folder):
+    from graphcrate.sources.labels import dump_graph
+
+    g = dump_graph(spark, folder, ",")
+    got = {(r.space, r.kind, r.label): g[r].count() for r in g}
+    assert got == {("s", "tag", "a"): 1, ("s", "edge", "b"): 1, ("s", "tag", "h"): 0, ("s", "tag", "d"): 1, ("s", "tag", "a.csv_x"): 1}

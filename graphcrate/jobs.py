@@ -107,12 +107,9 @@ def dump_inventory(spark, tables_dir):
 def _text_records(spark, tables_dir, ref: LabelRef, require_keys: bool = False):
     cat = catalog_of(spark, tables_dir)
     names = cat[ref].fieldNames()
-    bound = dumpread.label_text_records(lines_of(spark, tables_dir), ref, names)
-    if require_keys:
-        # A file whose header lacks a key column contributes no rows.
-        recs = dumps.headers(dumpread.parsed(dumpread.label_lines(lines_of(spark, tables_dir), ref)))
-        ok = recs.filter(F.forall(F.array(*[F.lit(k) for k in ref.keys]), lambda k: F.array_contains("header", k)))
-        bound = bound.join(ok.select(*dumps.FILE), dumps.FILE, "left_semi")
+    recs = dumpread.parsed(dumpread.label_lines(lines_of(spark, tables_dir), ref))
+    # With require_keys, a file whose header lacks a key column contributes no rows.
+    bound = dumpread.bind_records(recs, names, ref.keys if require_keys else ())
     return dumpread.well_formed(bound, names)
 
 
@@ -157,9 +154,7 @@ def header_check(spark, tables_dir):
 def malformed_records(spark, tables_dir):
     """Data records whose field count differs from their file's header."""
     lines = dumpread.routed_lines(lines_of(spark, tables_dir)).select(*dumps.LINES_COLUMNS)
-    recs = dumpread.parsed(lines)
-    hdr = dumps.headers(recs)
-    data = dumps.data_records(recs).join(hdr, dumps.FILE)
+    data = dumps.with_headers(dumpread.parsed(lines))
     return data.select(
         *dumpread.META, F.size("fields").alias("n_fields"), F.size("header").alias("n_header")
     ).filter(F.col("n_fields") != F.col("n_header"))

@@ -48,15 +48,18 @@ def parsed(lines: DataFrame) -> DataFrame:
     return dumps.parse(dumps.records(lines))
 
 
-def bind_records(recs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """Data records bound to ``columns`` by their file's header.
 
     Returns dump_id, file_name, line_no, n_fields, n_header, unknown_column
     (the file's header names a column outside ``columns``), then one text
-    column per name (null when the header lacks it).
+    column per name (null when the header lacks it). Files whose header lacks
+    a ``required`` column contribute no records.
     """
-    hdr = dumps.headers(recs)
-    data = dumps.data_records(recs).join(hdr, dumps.FILE)
+    keep = None
+    if required:
+        keep = F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains("header", c))
+    data = dumps.with_headers(recs, keep)
     known = F.array(*[F.lit(c) for c in columns])
     unknown = F.exists("header", lambda h: h.isNull() | ~F.array_contains(known, h))
     return data.select(
@@ -130,7 +133,7 @@ def stage_records(lines: DataFrame, path: str) -> DataFrame:
     """
     routed = routed_lines(lines)
     files = routed.filter(F.col("line_no") == 1).select(*dumps.FILE, "kind", "space", "label")
-    recs = parsed(routed.select(*dumps.LINES_COLUMNS)).select(*META, "fields")
+    recs = parsed(routed.select(*dumps.LINES_COLUMNS)).select(*META, "blk", "fields")
     recs.join(files, dumps.FILE).write.partitionBy("kind", "space", "label").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
@@ -139,11 +142,11 @@ def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:
     """One label's records out of a staged table."""
     return staged.filter(
         (F.col("kind") == ref.kind) & (F.col("space") == ref.space) & (F.col("label") == ref.label)
-    ).select(*META, "fields")
+    ).select(*META, "blk", "fields")
 
 
 def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
-    """Type one label's parsed records (dump_id, file_name, line_no, fields)."""
+    """Type one label's parsed records (dump_id, file_name, line_no, blk, fields)."""
     return conform(bind_records(recs, schema.fieldNames()), schema, KEY_COLUMNS[ref.kind])
 
 

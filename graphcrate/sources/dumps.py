@@ -104,8 +104,9 @@ def _prefix_windows():
 def records(lines: DataFrame) -> DataFrame:
     """Group physical lines into logical records.
 
-    Returns dump_id, file_name, line_no (line where the record starts),
-    delimiter and text (its lines joined with LF).
+    Returns dump_id, file_name, blk (block of the record's first line),
+    line_no (line where the record starts), delimiter and text (its lines
+    joined with LF).
 
     Each line is classified by what it does to the quote state: read from a
     record start (``a``) or from inside a quoted field (``b``), does it end
@@ -231,7 +232,8 @@ def records(lines: DataFrame) -> DataFrame:
             F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
             F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
         )
-        return grouped.select(*FILE, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
+        blk = F.floor((F.col("rec") - 1) / BLOCK_LINES).alias("blk")
+        return grouped.select(*FILE, blk, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
 
     inside = assemble(x.filter(~crossing), [*FILE, "blk", "rec"])
     across = assemble(x.filter(crossing), [*FILE, "rec"])
@@ -248,6 +250,22 @@ def headers(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("line_no") == 1).select(*FILE, F.col("fields").alias("header"))
 
 
+def with_headers(parsed: DataFrame, header_filter: Column | None = None) -> DataFrame:
+    """Data records with their file's header, joined on (file, block).
+
+    The header table (one row per file) is first repeated for every block of
+    its file, so the join groups are bounded by the block size: a file that
+    holds a third of all records is still joined by many tasks. Records of
+    files whose header fails ``header_filter`` are dropped.
+    """
+    hdr = headers(parsed)
+    if header_filter is not None:
+        hdr = hdr.filter(header_filter)
+    blocks = parsed.select(*FILE, "blk").distinct()
+    per_block = blocks.join(hdr, FILE)
+    return data_records(parsed).join(per_block, [*FILE, "blk"])
+
+
 def data_records(parsed: DataFrame) -> DataFrame:
     """Every record after the header."""
     return parsed.filter(F.col("line_no") > 1)

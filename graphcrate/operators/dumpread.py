@@ -131,10 +131,10 @@ def stage_records(lines: DataFrame, path: str) -> DataFrame:
     kind, space and label, so each label's later work reads only its own
     partition. Returns the staged table.
     """
-    routed = routed_lines(lines)
-    files = routed.filter(F.col("line_no") == 1).select(*dumps.FILE, "kind", "space", "label")
-    recs = parsed(routed.select(*dumps.LINES_COLUMNS)).select(*META, "blk", "fields")
-    recs.join(files, dumps.FILE).write.partitionBy("kind", "space", "label").parquet(path)
+    recs = parsed(routed_lines(lines).select(*dumps.LINES_COLUMNS)).select(*META, "blk", "fields")
+    # The label comes from the file name itself: a per-row expression, no join.
+    labelled = dumps.route(recs).drop("reason")
+    labelled.write.partitionBy("kind", "space", "label").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

@@ -107,7 +107,7 @@ def dump_inventory(spark, tables_dir):
 def _text_records(spark, tables_dir, ref: LabelRef, require_keys: bool = False):
     cat = catalog_of(spark, tables_dir)
     names = cat[ref].fieldNames()
-    recs = dumpread.parsed(dumpread.label_lines(lines_of(spark, tables_dir), ref))
+    recs = dumpread.parsed_staged(dumpread.label_lines(lines_of(spark, tables_dir), ref))
     # With require_keys, a file whose header lacks a key column contributes no rows.
     bound = dumpread.bind_records(recs, names, ref.keys if require_keys else ())
     return dumpread.well_formed(bound, names)
@@ -154,7 +154,7 @@ def header_check(spark, tables_dir):
 def malformed_records(spark, tables_dir):
     """Data records whose field count differs from their file's header."""
     lines = dumpread.routed_lines(lines_of(spark, tables_dir)).select(*dumps.LINES_COLUMNS)
-    data = dumps.with_headers(dumpread.parsed(lines))
+    data = dumps.with_headers(dumpread.parsed_staged(lines))
     return data.select(
         *dumpread.META, F.size("fields").alias("n_fields"), F.size("header").alias("n_header")
     ).filter(F.col("n_fields") != F.col("n_header"))

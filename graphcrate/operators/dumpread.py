@@ -48,6 +48,19 @@ def parsed(lines: DataFrame) -> DataFrame:
     return dumps.parse(dumps.records(lines))
 
 
+def parsed_staged(lines: DataFrame) -> DataFrame:
+    """``parsed`` records written once to the shared scratch folder and read back.
+
+    Binding uses the records three times (data, the blocks of each file, the
+    headers); reading them back from a written table assembles them once.
+    """
+    from graphcrate import storage
+
+    path = storage.new_work_path(lines.sparkSession, "records")
+    parsed(lines).select(*META, "blk", "fields").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """Data records bound to ``columns`` by their file's header.
 
@@ -73,7 +86,7 @@ def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str
 
 def label_text_records(lines: DataFrame, ref: LabelRef, columns: Sequence[str]) -> DataFrame:
     """All data records of one label's files, bound to ``columns`` (see ``bind_records``)."""
-    return bind_records(parsed(label_lines(lines, ref)), columns)
+    return bind_records(parsed_staged(label_lines(lines, ref)), columns)
 
 
 def well_formed(bound: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def read_text_records(spark: SparkSession, path: str, sep: str = ",", columns: l
     header's are left out (see ``malformed``).
     """
     lines = dumps.read_dump_files(spark, path, sep)
-    recs = dumpread.parsed(lines)
+    recs = dumpread.parsed_staged(lines)
     names = columns if columns is not None else _header_names(recs)
     bound = dumpread.bind_records(recs, names)
     return dumpread.well_formed(bound, names).drop("dump_id")

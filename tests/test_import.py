@@ -153,3 +153,19 @@ def test_copy_equals_export_then_restore(spark, scratch):
         a = spark.read.parquet(f"{scratch}/direct/{ref.dir_name}").collect()
         b = spark.read.parquet(f"{scratch}/via_text/{ref.dir_name}").collect()
         assert_same([tuple(r) for r in a], [tuple(r) for r in b])
+
+
+def test_plain_export_restores_through_the_importer(spark, scratch):
+    from conftest import data_root
+
+    from graphcrate.plans import export
+    from graphcrate.sources.labels import dump_graph
+
+    d = os.path.join(data_root(), "sf0.001")
+    source = jobs.source_graph(spark, d)
+    report = {r.label: r.rows_written for r in export.export_graph(source, f"{scratch}/plain", ",", dialect="plain").collect()}
+    assert report["transfer"] == jobs.table(spark, d, "transfer").count()
+    typed = dump_graph(spark, f"{scratch}/plain", ",", source.catalog)
+    ref = LabelRef("pay", "edge", "transfer")
+    assert typed[ref].count() == report["transfer"]
+    assert typed[ref].schema == source.schema(ref)

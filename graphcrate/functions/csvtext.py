@@ -109,8 +109,11 @@ _PLAIN_TS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def _plain_text(c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dt, T.TimestampNTZType):
         return F.date_format(c, _PLAIN_TS)
+    if isinstance(dt, T.TimestampType):
+        # Rendered as UTC wall time, whatever the session time zone.
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), _PLAIN_TS)
     if isinstance(dt, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):

@@ -134,3 +134,13 @@ def test_read_dump_files_numbers_lines_across_splits(spark, scratch):
     assert len(lines) == 20000
     assert all(r.line.split(",")[0] == str(r.line_no - 1) for r in lines)
     assert all(r.line.endswith("\r") == ((r.line_no - 1) % 7 == 0) for r in lines)
+
+
+def test_plain_form_writes_zoned_timestamps_in_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP'2025-01-02 03:04:05.678 UTC' AS t")
+        line = df.select(csvtext.plain_line(df.schema, ",").alias("l")).first().l
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert line == "2025-01-02T03:04:05.678Z"

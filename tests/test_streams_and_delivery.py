@@ -63,7 +63,7 @@ def test_dump_stream_equals_batch_import(spark, tables_dir, scratch):
         os.rename(p, os.path.join(landing, os.path.basename(p)))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
         dump_stream.start_dump_stream(stream, target, ckpt, cat).awaitTermination()
-    streamed = restore.read_graph(spark, dump_stream.latest_version(spark, target), cat)
+    streamed = dump_stream.read_version(spark, dump_stream.latest_version(spark, target), cat)
     batch = f"{scratch}/batch"
     restore.import_dumps(jobs.lines_of(spark, tables_dir), batch, cat)
     for ref in cat:

@@ -28,6 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -355,7 +356,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the incoming batches whose texts hold about ``BLOCK_CHARS`` bytes, or one long text."""
     for batch in batches:
-        size = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).cumsum()
+        size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).cumsum()
         begin = 0
         while begin < batch.num_rows:
             done = size[begin - 1] if begin else 0

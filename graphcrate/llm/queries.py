@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphcrate import storage
-from graphcrate.llm import bytepair, license_templates, token_files
+from graphcrate.llm import bytepair, dart_minhash, license_templates, repeated_passages, token_files
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,13 @@ def token_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
     return bytepair.encode_decode(_table(spark, tables_dir, "documents"), bytepair.tokenizer_path())
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return dart_minhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are gone."""
+    return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphcrate import storage
-from graphcrate.llm import bytepair, dart_minhash, license_templates, repeated_passages, token_files
+from graphcrate.llm import bytepair, dart_minhash, license_templates, quality_rules, repeated_passages, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,16 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier ones are gone."""
     return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.learn(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_documents(docs, scores).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it stays."""
+    return quality_rules.judge(_table(spark, tables_dir, "documents"))

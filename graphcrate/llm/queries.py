@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphcrate import storage
-from graphcrate.llm import bytepair, dart_minhash, license_templates, quality_rules, repeated_passages, token_files, toxicity
+from graphcrate.llm import (
+    benchmark_templates,
+    bytepair,
+    dart_minhash,
+    license_templates,
+    page_content,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    token_rollups,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +63,21 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it stays."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers and names in it."""
+    return benchmark_templates.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit the token counts of all documents to a new ledger and return its totals."""
+    ledger = token_rollups.TokenLedger(spark, storage.new_work_path(spark, "ledger"))
+    counts = token_rollups.count_tokens(_table(spark, tables_dir, "documents"), bytepair.tokenizer_path(), "byte_bpe_50k")
+    ledger.commit("documents", token_rollups.signed(counts, "insert"))
+    return ledger.totals()
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_content.extract(_table(spark, tables_dir, "pages"))

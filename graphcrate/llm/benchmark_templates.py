@@ -28,8 +28,8 @@ UNITS = (
 
 
 def _tokens(text: Column) -> Column:
-    """Words; a name (a capital inside a sentence) begins with ``@``, and a number keeps its separators as ``_``."""
-    named = F.regexp_replace(F.regexp_replace(text, "[@_]+", " "), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu})", "@")
+    """Words; a name (capitalised inside a sentence) begins with ``@``, and a number keeps its separators as ``_``."""
+    named = F.regexp_replace(F.regexp_replace(text, "[@_]+", " "), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", "@")
     joined = F.regexp_replace(named, r"(?<=\d)[.,:](?=\d)", "_")
     return F.split(F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}_@]+", " ")), " ")
 
@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = by_offset.groupBy("doc_id", "item_id").agg(best.alias("best")).where("best is not null").join(F.broadcast(sizes), "item_id")
     share = F.least(F.lit(1.0), F.col("best.n_windows") / F.greatest("full", F.lit(1)))
     found = found.select("doc_id", "item_id", F.col("best.n_windows").alias("n_windows"), share.alias("share"), F.greatest(-F.col("best.o"), F.lit(0)).cast("long").alias("first_word"), F.col("best.n_changed").alias("n_changed"))
-    return found.where("share >= 0.5")
+    return found.where("share >= 0.5 and (n_windows > 1 or share = 1)")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

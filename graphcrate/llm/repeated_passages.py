@@ -28,8 +28,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from graphcrate.llm.wordhash import BASE, mix, powers, salt
 
@@ -208,9 +210,12 @@ def _spans(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, if asked for, ``kept``.
 
-    ``kept`` is the remaining text; a character that lost some of its bytes goes whole.
+    ``kept`` is the remaining text (null stays null); a character that lost some
+    of its bytes goes whole. With it comes ``rest``, a struct of the other columns.
     """
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+    rest = [docs[c] for c in docs.columns if c not in ("doc_id", "text")] if with_text else []
+    rest = F.struct(*rest, F.lit(0).alias("_")).alias("rest")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"), rest)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // batch_bytes))
     texts = rows.repartitionByRange(ranges, "doc_id").withColumn("batch", F.spark_partition_id())
@@ -248,7 +253,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_byt
             out.append((len(text), int(gone.sum()), len(begins), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text else None))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
         columns = [table.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*out), kinds))]
-        return pa.table(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        columns[-1] = pc.if_else(pc.is_null(table.column("text")), None, columns[-1])
+        return pa.table([*columns, table.column("rest")], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "rest"])
 
     dealt, answer = "target int, batch int, keys binary, around binary", "batch int, gone binary, unsure binary"
     by_batch = texts.groupBy("batch")
@@ -258,5 +264,13 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_byt
     told = told.withColumn("windows", F.lit(None).cast("binary"))
     told = told.union(windows.select("batch", F.lit(None), F.lit(None), "gone"))
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string"
+    schema = StructType([*StructType.fromDDL(schema), StructField("rest", rows.schema["rest"].dataType)])
     out = by_batch.cogroup(told.groupBy("batch")).applyInArrow(remove, schema)
-    return out if with_text else out.drop("kept")
+    return out if with_text else out.drop("kept", "rest")
+
+
+def cut_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and, where there is one, ``n_chars`` counted anew."""
+    out = remove_repeated_passages(docs, with_text=True)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return out.select(*(new[c].alias(c) if c in new else F.col("rest")[c].alias(c) for c in docs.columns))

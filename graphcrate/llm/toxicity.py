@@ -129,6 +129,15 @@ def segments(text_words: list[str], scores: WordScores) -> list[tuple[int, int,
     return [(a, b, after - before) for a, b, before, after in found]
 
 
+def _chance(n_words: int, best: float, decay: float) -> float:
+    """How often harmless text of this length has a segment that scores as high."""
+    return -math.expm1(-max(n_words, 1) * math.exp(-decay * best))
+
+
+def _score(found: list[tuple[int, int, float]], n_words: int, decay: float) -> float:
+    return LEVEL / (LEVEL + _chance(n_words, max((s for *_, s in found), default=0.0), decay))
+
+
 def score_documents(docs: DataFrame, scores: WordScores) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` (0 to 1), ``predicted`` and ``passages``.
 
@@ -143,14 +152,23 @@ def score_documents(docs: DataFrame, scores: WordScores) -> DataFrame:
             out = []
             for text in batch.column("text"):
                 tokens = words(text.as_py() or "")
-                chance = lambda s: -math.expm1(-max(len(tokens), 1) * math.exp(-scores.decay * s))
                 found = segments(tokens, scores)
-                best = chance(max((s for *_, s in found), default=0.0))
-                score = LEVEL / (LEVEL + best)
-                real = [{"first_word": a, "n_words": b - a, "score": s} for a, b, s in found if chance(s) <= LEVEL]
+                score = _score(found, len(tokens), scores.decay)
+                real = [{"first_word": a, "n_words": b - a, "score": s} for a, b, s in found if _chance(len(tokens), s, scores.decay) <= LEVEL]
                 out.append((score, int(score >= 0.5), real))
             columns = zip(*out) if out else [[]] * 3
             arrays = [pa.array(c, t) for c, t in zip(columns, (pa.float64(), pa.int32(), passage))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "score", "predicted", "passages"])
 
     return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(run, schema)
+
+
+def without_toxic(docs: DataFrame, scores: WordScores) -> DataFrame:
+    """``docs`` without toxic texts; rows pass by as they are, so ids needn't be unique."""
+
+    def run(batches):
+        for batch in batches:
+            texts = [words(t.as_py() or "") for t in batch.column("text")]
+            yield batch.filter(pa.array([_score(segments(w, scores), len(w), scores.decay) < 0.5 for w in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame
 #: How byte-level BPE splits text before merging (the published pattern of this tokenizer family).
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.int32(2**31 - 1)
-BLOCK_CHARS = 2_000_000
-MEMO_PIECES = 400_000
+BLOCK_CHARS = 1_000_000
+MEMO_PIECES = 150_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -138,7 +138,7 @@ class MergeTable:
         low = 0
         for high in (4, 8, 12, 16, 24, 48, 128, 512):
             picked = np.flatnonzero((lengths > low) & (lengths <= high))
-            for part in np.array_split(picked, max(1, len(picked) * high // 2_000_000)):
+            for part in np.array_split(picked, max(1, len(picked) * high // 500_000)):
                 if len(part):
                     self._merge_lockstep([pieces[i] for i in part], lengths[part], high, part, out)
             low = high
@@ -364,6 +364,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             part = batch.slice(begin, end - begin)
             yield part, [t or "" for t in part.column(column).to_pylist()]
             begin = end
+        pa.default_memory_pool().release_unused()
 
 
 def encode_decode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -38,7 +38,7 @@ from graphcrate.llm.wordhash import BASE, mix, powers, salt
 MATCH = 50
 ANCHOR = 20
 WINDOW = MATCH - ANCHOR + 1
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20
 PLACE = np.uint64((1 << 22) - 1)
 BYTES = mix(np.arange(1, 257, dtype=np.uint64))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphcrate.llm.components import stage
 from graphcrate.llm.license_templates import words
 
 #: Labelled documents that the word scores are learned from, at most.
@@ -58,7 +59,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> WordScores:
     pairs = texts.select("toxic", cleaned.alias("w")).select("toxic", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("before"))).alias("p"))
     pairs = pairs.where("p.word <> ''").groupBy("p.word", "p.before").agg(F.max("toxic").alias("in_toxic"), F.min("toxic").alias("only_toxic"))
     counts = pairs.groupBy("word").agg(F.sum("in_toxic").alias("bad"), F.sum(1 - F.col("only_toxic")).alias("good"))
-    counts = counts.withColumn("stem", F.substring("word", 1, STEM))
+    counts = stage(counts.withColumn("stem", F.substring("word", 1, STEM)), "word-counts")
     by_stem = counts.groupBy("stem").agg(F.sum("bad").alias("stem_bad"), F.sum("good").alias("stem_good"))
     total = by_stem.agg(F.sum("stem_bad"), F.sum("stem_good")).first()
     n_bad, n_good = float(total[0] or 0), float(total[1] or 0)

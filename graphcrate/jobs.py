@@ -626,6 +626,13 @@ def deliver_graph(spark, tables_dir):
     )
 
 
+def stream_of(spark, tables_dir, name):
+    """A table as a stream, whether it is stored as one file or as a folder of part files."""
+    reader = spark.readStream.schema(table(spark, tables_dir, name).schema)
+    path = f"{tables_dir}/{name}.parquet"
+    return reader.parquet(path) if storage.is_dir(spark, path) else reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def deliver_graph_resume(spark, tables_dir):
     """A delivery stopped after its first window of batches, then resumed; rows acknowledged per label."""
     from graphcrate.plans import deliver
@@ -641,12 +648,16 @@ def deliver_graph_resume(spark, tables_dir):
     return deliver.acknowledged(g, f"{base}/acks")
 
 
+def as_vertices(spark, tables_dir):
+    """Accounts as vertices named by their owner: one row for each input row."""
+    return bind.as_vertices(table(spark, tables_dir, "account").withColumnRenamed("_vertexId", "account_id"), "owner")
+
+
 def upsert_transfer_stream(spark, tables_dir):
     """pay.transfer read as a stream of edge versions and kept current per edge key."""
     from graphcrate.streaming.upsert_stream import run_upsert_stream
 
-    schema = table(spark, tables_dir, "transfer").schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "transfer.parquet").parquet(tables_dir)
+    stream = stream_of(spark, tables_dir, "transfer")
     return run_upsert_stream(stream, list(TRANSFER.keys), storage.new_work_path(spark, "transferstream"))
 
 
@@ -655,8 +666,7 @@ def import_dump_stream(spark, tables_dir):
     from graphcrate.streaming.dump_stream import run_dump_stream
 
     cat = catalog_of(spark, tables_dir)
-    schema = table(spark, tables_dir, "dump_lines").schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "dump_lines.parquet").parquet(tables_dir)
+    stream = stream_of(spark, tables_dir, "dump_lines")
     graph = run_dump_stream(stream, storage.new_work_path(spark, "dumpstream"), cat)
     return census.label_inventory(graph).select("space", "kind", "label", F.col("n_rows").alias("rows_stored"))
 

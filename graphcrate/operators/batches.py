@@ -26,6 +26,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphcrate import storage
+
 RECEIPT_SCHEMA = "partition int, batch int, n_rows int"
 ACK_SCHEMA = "label string, partition int, batch int, first_row long, n_rows int"
 
@@ -94,8 +96,6 @@ def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: i
 
 def read_acks(spark: SparkSession, ack_path: str, label: str) -> DataFrame:
     """Acknowledged batches of one label from an acknowledgement folder."""
-    from graphcrate import storage
-
     if not storage.exists(spark, f"{ack_path}/{label}"):
         return spark.createDataFrame([], ACK_SCHEMA)
     return spark.read.schema(ACK_SCHEMA).json(f"{ack_path}/{label}")
@@ -118,6 +118,13 @@ def deliver_resumable(
     newly sent batches; the next run resumes after them.
     """
     spark = df.sparkSession
+    # Which rows make up a batch must not depend on the cluster's size or split settings: rows are
+    # dealt out by their values, to as many partitions as the first run noted down.
+    plan = f"{ack_path.rstrip('/')}/{label}/_partitions"
+    if not storage.exists(spark, plan):
+        storage.write_text(spark, plan, spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    df = df.repartition(int(storage.read_text(spark, plan)), F.xxhash64(*columns)).sortWithinPartitions(*columns)
     done_rows = {
         r.partition: (r.batches, r.rows)
         for r in read_acks(spark, ack_path, label)

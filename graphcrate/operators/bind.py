@@ -22,9 +22,10 @@ def as_vertices(df: DataFrame, id_col: str = VERTEX_ID) -> DataFrame:
 def as_edges(df: DataFrame, src: str = SRC_ID, dst: str = DST_ID, rank: str | None = RANK) -> DataFrame:
     """Bind source, destination and rank; with ``rank=None`` every edge gets rank 0.
 
-    The rank becomes a bigint. The remaining columns are the properties.
+    The rank becomes a bigint. The remaining columns are the properties; a
+    ``_rank`` column that isn't bound gives way to the new one.
     """
-    used = {src, dst} | ({rank} if rank else set())
+    used = {src, dst, rank or RANK}
     rest = [c for c in df.columns if c not in used]
     rank_col = col(rank).cast("bigint") if rank else F.lit(0).cast("bigint")
     return df.select(

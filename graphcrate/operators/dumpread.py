@@ -58,7 +58,8 @@ def parsed_staged(lines: DataFrame) -> DataFrame:
 
     path = storage.new_work_path(lines.sparkSession, "records")
     parsed(lines).select(*META, "blk", "fields").write.parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    # Labels such as 007 are names: without a schema Spark would read them as numbers.
+    return lines.sparkSession.read.schema(labelled.schema).parquet(path)
 
 
 def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
@@ -148,7 +149,8 @@ def stage_records(lines: DataFrame, path: str) -> DataFrame:
     # The label comes from the file name itself: a per-row expression, no join.
     labelled = dumps.route(recs).drop("reason")
     labelled.write.partitionBy("kind", "space", "label").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    # Labels such as 007 are names: without a schema Spark would read them as numbers.
+    return lines.sparkSession.read.schema(labelled.schema).parquet(path)
 
 
 def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:

@@ -43,22 +43,26 @@ def dedupe(incoming: DataFrame, order_by: Sequence[str] | str | None = UPDATED_A
 
 
 def replace_into(existing: DataFrame | None, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key has no winner, plus every winner (already one per key)."""
+    """Stored rows whose key has no winner, plus every winner (already one per key).
+
+    Columns that only the stored rows have stay, and are null in winners.
+    """
     if existing is None:
         return winners
     keys = list(keys)
     kept = existing.join(winners.select(*[col(k) for k in keys]), keys, "left_anti")
-    return kept.select(*[col(c) for c in winners.columns]).unionByName(winners)
+    own = [c for c in existing.columns if c not in winners.columns]
+    return kept.select(*[col(c) for c in [*winners.columns, *own]]).unionByName(winners, allowMissingColumns=True)
 
 
 def upsert(existing: DataFrame | None, incoming: DataFrame, order_by: Sequence[str] | str | None = UPDATED_AT, keys: Sequence[str] | None = None) -> DataFrame:
-    """Insert-or-replace ``incoming`` into ``existing`` (None: an empty target)."""
+    """Insert-or-replace ``incoming`` into ``existing`` (None: an empty target), whose column types hold."""
     keys = list(keys) if keys else _keys_of(incoming)
     if existing is not None:
         missing = [c for c in incoming.columns if c not in existing.columns]
         if missing:
             raise ValueError(f"incoming columns missing from the target: {missing}")
-        existing = existing.select(*[col(c).cast(incoming.schema[c].dataType).alias(c) for c in incoming.columns])
+        incoming = incoming.select(*[col(c).cast(existing.schema[c].dataType).alias(c) for c in incoming.columns])
     return replace_into(existing, dedupe(incoming, order_by, keys), keys)
 
 

@@ -146,7 +146,8 @@ def import_dumps(
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
             stored = None
             if existing is not None and ref in existing:
-                stored = existing[ref].select(*[col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+                own = [c for c in existing[ref].columns if c not in schema.fieldNames()]
+                stored = existing[ref].select(*[col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *[col(c) for c in own])
             acc = dumpread.accepted(conformed, schema)
             winners = latest_per_key(acc, keys, dumpread.META).select(*[col(n) for n in schema.fieldNames()])
             commit_parquet(replace_into(stored, winners, keys), f"{out}/{ref.dir_name}")

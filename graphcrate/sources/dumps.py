@@ -283,6 +283,11 @@ def bind(fields: Column, header: Column, names: list[str]) -> list[Column]:
 # --- reading real folders ----------------------------------------------------
 
 
+def _decoded(path: Column) -> Column:
+    """A file path as it is named in the store; Spark gives it with spaces and such percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -307,7 +312,7 @@ def list_dump_files(spark: SparkSession, path: str, dump_id: str | None = None)
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "length")
+        .select(_decoded(F.col("_metadata.file_path")).alias("path"), "length")
     )
     rel = F.expr(f"substring(path, {len(base) + 2})")
     return df.select(F.lit(dump_id).alias("dump_id"), rel.alias("file_name"), "length")
@@ -334,7 +339,7 @@ def read_dump_files(spark: SparkSession, path: str, sep: str, dump_id: str | Non
         .text(path)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
+            _decoded(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("seq"),
         )

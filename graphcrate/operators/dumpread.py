@@ -57,9 +57,9 @@ def parsed_staged(lines: DataFrame) -> DataFrame:
     from graphcrate import storage
 
     path = storage.new_work_path(lines.sparkSession, "records")
-    parsed(lines).select(*META, "blk", "fields").write.parquet(path)
-    # Labels such as 007 are names: without a schema Spark would read them as numbers.
-    return lines.sparkSession.read.schema(labelled.schema).parquet(path)
+    recs = parsed(lines).select(*META, "blk", "fields")
+    recs.write.parquet(path)
+    return lines.sparkSession.read.schema(recs.schema).parquet(path)
 
 
 def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,7 @@ from graphcrate.plans import catalog as catalog_plans
 from graphcrate.plans import export, restore
 from graphcrate.plans.common import observed_count, observed_value
 from graphcrate.plans.copy import copy_graph
+from graphcrate.plans.renumber import renumber_space
 from graphcrate.sinks import csv as csvsink
 from graphcrate.sources import dumps
 
@@ -127,9 +128,10 @@ def header_check(spark, tables_dir):
     """Each routed file's header against its label's schema."""
     cat = catalog_of(spark, tables_dir)
     lines = lines_of(spark, tables_dir)
-    routed = dumpread.routed_lines(lines).filter(F.col("line_no") == 1)
+    # A quoted name may span lines, so headers are records, not first lines.
+    routed = dumpread.routed_lines(lines)
     hdr = dumps.headers(dumpread.parsed(routed.select(*dumps.LINES_COLUMNS)))
-    files = routed.select(*dumps.FILE, "kind", "space", "label")
+    files = routed.filter(F.col("line_no") == 1).select(*dumps.FILE, "kind", "space", "label")
     cat_rows = cat.to_table(spark).groupBy("space", "kind", "label").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]).alias(
             "cols"
@@ -188,7 +190,7 @@ def conform_follows(spark, tables_dir):
 def reject_report(spark, tables_dir):
     """Per dump, label and reason, how many dump records an import refuses."""
     cat = catalog_of(spark, tables_dir)
-    staged = dumpread.stage_records(lines_of(spark, tables_dir), storage.new_work_path(spark, "records"))
+    staged, _ = dumpread.stage_records(lines_of(spark, tables_dir), storage.new_work_path(spark, "records"))
     parts = []
     for ref in cat:
         c = dumpread.rejected(dumpread.conform_records(dumpread.staged_label(staged, ref), ref, cat[ref]))
@@ -400,6 +402,40 @@ def copy_graph_job(spark, tables_dir):
     return copy_graph(source_graph(spark, tables_dir), _replica_target(spark, tables_dir), storage.new_work_path(spark, "copy"))
 
 
+def restore_exported_graph(spark, tables_dir):
+    """An export restored into an empty target from what the dump records itself; a profile of every restored column."""
+    dump, out = storage.new_work_path(spark, "export"), storage.new_work_path(spark, "restored")
+    export.export_graph(source_graph(spark, tables_dir), dump, "|")
+    restore.import_graph(spark, dump, out)
+    return census.column_profile(restore.read_graph(spark, out))
+
+
+def import_into_live_graph(spark, tables_dir):
+    """Every dump imported over the stored labels, whose tables give columns and types; what that did to each label."""
+    live = {ref: upsert.dedupe(table(spark, tables_dir, ref.label), keys=ref.keys) for ref in (PERSON, FOLLOWS, ACCOUNT, TRANSFER)}
+    before, out = storage.new_work_path(spark, "live"), storage.new_work_path(spark, "importlive")
+    for ref, rows in live.items():
+        rows.write.parquet(f"{before}/{ref.dir_name}")
+    target = restore.read_graph(spark, before)
+    restore.import_dumps(lines_of(spark, tables_dir), out, target.catalog, target)
+    return spark.read.parquet(f"{out}/{restore.SUMMARY_DIR}")
+
+
+def copy_space_integer_ids(spark, tables_dir):
+    """Space social copied to a space with integer vertex ids; its follows edges."""
+    labels = {ref: table(spark, tables_dir, ref.label) for ref in (PERSON, FOLLOWS)}
+    copied = renumber_space(Graph(spark, labels), "social", "social_numbered", storage.new_work_path(spark, "numbered"))
+    return copied[LabelRef("social_numbered", "edge", "follows")]
+
+
+def conform_stream_rejects(spark, tables_dir):
+    """dump_lines read as a stream of whole dumps; records and refusals by reason per dump and label."""
+    from graphcrate.streaming.reject_stream import run_quality_stream
+
+    stream = stream_of(spark, tables_dir, "dump_lines")
+    return run_quality_stream(stream, catalog_of(spark, tables_dir), storage.new_work_path(spark, "dumpquality"))
+
+
 # --- reference SQL ---------------------------------------------------------------
 # What some of the jobs above return, stated in plain SQL over the same tables
 # (DuckDB dialect), used to test them.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,20 +62,22 @@ def parsed_staged(lines: DataFrame) -> DataFrame:
     return lines.sparkSession.read.schema(recs.schema).parquet(path)
 
 
-def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = (), skip_nameless: bool = False) -> DataFrame:
     """Data records bound to ``columns`` by their file's header.
 
     Returns dump_id, file_name, line_no, n_fields, n_header, unknown_column
     (the file's header names a column outside ``columns``), then one text
     column per name (null when the header lacks it). Files whose header lacks
-    a ``required`` column contribute no records.
+    a ``required`` column contribute no records. A header field without a name
+    counts as an unknown column unless ``skip_nameless``.
     """
     keep = None
     if required:
         keep = F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains("header", c))
     data = dumps.with_headers(recs, keep)
     known = F.array(*[F.lit(c) for c in columns])
-    unknown = F.exists("header", lambda h: h.isNull() | ~F.array_contains(known, h))
+    named = F.filter("header", lambda h: F.length(h) > 0) if skip_nameless else F.col("header")
+    unknown = F.exists(named, lambda h: h.isNull() | ~F.array_contains(known, h))
     return data.select(
         *META,
         F.size("fields").alias("n_fields"),
@@ -138,19 +140,23 @@ def rejected(conformed: DataFrame) -> DataFrame:
     return conformed.filter(F.col(REASON_TMP).isNotNull()).select(*META, F.col(REASON_TMP).alias(REASON))
 
 
-def stage_records(lines: DataFrame, path: str) -> DataFrame:
+def stage_records(lines: DataFrame, path: str) -> tuple[DataFrame, str]:
     """Parse the records of every data file once and write them to ``path``.
 
     The staged table (dump_id, file_name, line_no, fields) is partitioned by
     kind, space and label, so each label's later work reads only its own
-    partition. Returns the staged table.
+    partition. Returns the staged table and a digest of its records, which is
+    taken while they are written.
     """
     recs = parsed(routed_lines(lines).select(*dumps.LINES_COLUMNS)).select(*META, "blk", "fields")
     # The label comes from the file name itself: a per-row expression, no join.
     labelled = dumps.route(recs).drop("reason")
-    labelled.write.partitionBy("kind", "space", "label").parquet(path)
+    seen = Observation()
+    digest = F.bit_xor(F.xxhash64(*META, "fields"))
+    labelled.observe(seen, F.count(F.lit(1)).alias("n"), digest.alias("digest")).write.partitionBy("kind", "space", "label").parquet(path)
     # Labels such as 007 are names: without a schema Spark would read them as numbers.
-    return lines.sparkSession.read.schema(labelled.schema).parquet(path)
+    staged = lines.sparkSession.read.schema(labelled.schema).parquet(path)
+    return staged, f"{seen.get.get('n') or 0}:{seen.get.get('digest') or 0}"
 
 
 def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:
@@ -160,9 +166,9 @@ def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:
     ).select(*META, "blk", "fields")
 
 
-def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
+def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType, skip_nameless: bool = False) -> DataFrame:
     """Type one label's parsed records (dump_id, file_name, line_no, blk, fields)."""
-    return conform(bind_records(recs, schema.fieldNames()), schema, KEY_COLUMNS[ref.kind])
+    return conform(bind_records(recs, schema.fieldNames(), skip_nameless=skip_nameless), schema, KEY_COLUMNS[ref.kind])
 
 
 def conform_label(lines: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:

@@ -19,11 +19,16 @@ and label, the records read and refused and the rows stored after that dump.
 
 Each output folder is written to an attempt folder and renamed into place, so
 a rerun after a stop skips finished labels, redoes the others, and never
-stores a row or a reject twice.
+stores a row or a reject twice. ``out/_inputs`` records what is being loaded:
+only an import of the same records into the same columns may resume in it.
+
+A folder that ``export_graph`` wrote describes itself, and ``import_graph``
+restores it from its own record of types, delimiter and text form.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +37,7 @@ from pyspark.sql import types as T
 
 from graphcrate import storage
 from graphcrate.functions.ordering import col, latest_per_key
-from graphcrate.graph import KEY_COLUMNS, REASON_TMP, Catalog, Graph, LabelRef, load_order
+from graphcrate.graph import ALL_KEY_NAMES, KEY_COLUMNS, REASON_TMP, Catalog, Graph, LabelRef, load_order
 from graphcrate.operators import dumpread
 from graphcrate.operators.upsert import replace_into
 from graphcrate.plans.common import commit_parquet, in_load_order
@@ -46,6 +51,12 @@ SKIPPED_DIR = "_skipped"
 SKIPPED_SCHEMA = "dump_id string, file_name string, reason string"
 REJECTS_DIR = "_rejects"
 REPORT_DIR = "_report"
+SUMMARY_DIR = "_summary"
+SUMMARY_SCHEMA = (
+    "space string, kind string, label string, rows_before bigint, rows_read bigint, rows_rejected bigint, "
+    "keys_inserted bigint, keys_replaced bigint, rows_after bigint"
+)
+INPUTS_FILE = "_inputs"
 
 
 def skipped_entries(lines: DataFrame, catalog: Catalog | None = None) -> DataFrame:
@@ -66,43 +77,68 @@ def skipped_entries(lines: DataFrame, catalog: Catalog | None = None) -> DataFra
     return routed.select("dump_id", "file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def untyped_catalog_of_staged(staged: DataFrame) -> Catalog:
+def untyped_catalog_of_staged(staged: DataFrame) -> tuple[Catalog, set[tuple[str, str]]]:
     """Catalog of all-string columns built from the headers of staged data files.
 
     A label's columns are its key columns, then the other header names in
-    order of first appearance (by dump, file, position). Headers are one row
-    per file, so only file metadata reaches the driver.
+    order of first appearance (by dump, file, position). Fields without a
+    name are left out. Headers are one row per file, so only file metadata
+    reaches the driver.
+
+    Also returns the files (dump_id, file_name) that no table can take with
+    the files before them: a name differs from another only in case, or is a
+    key name of the other kind.
     """
     rows = staged.filter(F.col("line_no") == 1).select("dump_id", "file_name", "kind", "space", "label", "fields").collect()
     cols: dict[LabelRef, list[str]] = {}
+    refused = set()
     for r in sorted(rows, key=lambda r: (r.dump_id, r.file_name)):
         ref = LabelRef(r.space, r.kind, r.label)
         names = cols.setdefault(ref, list(KEY_COLUMNS[ref.kind]))
-        for n in r.fields:
-            if n is not None and n not in names:
-                names.append(n)
-    return Catalog({ref: T.StructType([T.StructField(n, T.StringType()) for n in names]) for ref, names in cols.items()})
+        new = [n for n in dict.fromkeys(r.fields) if n and n not in names]
+        if len({n.lower() for n in names + new}) < len(names + new) or set(new) & set(ALL_KEY_NAMES):
+            refused.add((r.dump_id, r.file_name))
+        else:
+            names.extend(new)
+    catalog = Catalog({ref: T.StructType([T.StructField(n, T.StringType()) for n in names]) for ref, names in cols.items()})
+    return catalog, refused
+
+
+def _claim(spark: SparkSession, out: str, inputs: dict) -> None:
+    """Record what ``out`` is made from; fail if it holds anything made from something else."""
+    path, text = f"{out}/{INPUTS_FILE}", json.dumps(inputs, sort_keys=True)
+    if storage.exists(spark, path):
+        if storage.read_text(spark, path) != text:
+            raise FileExistsError(f"{out} holds an import of other records or columns")
+    elif not storage.is_empty_or_missing(spark, out):
+        raise FileExistsError(f"import target is not empty: {out}")
+    else:
+        storage.write_text(spark, path, text)
 
 
 def _label_stats(conformed: DataFrame, ref: LabelRef, stored: DataFrame | None) -> DataFrame:
     """Per dump: records read, records refused, and keys stored for the first time by it.
 
-    Keys already in ``stored`` before any dump count under dump_id null.
+    Keys already in ``stored`` before any dump count under dump_id null, where
+    ``hit`` says how many of them some dump replaced.
     """
     keys = [col(k) for k in ref.keys]
     per_dump = conformed.groupBy("dump_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(REASON_TMP).isNotNull()).alias("rej"),
         F.lit(0).cast("bigint").alias("new"),
+        F.lit(0).cast("bigint").alias("hit"),
     )
     firsts = conformed.filter(F.col(REASON_TMP).isNull()).groupBy(*keys).agg(F.min("dump_id").alias("first"))
+    held = F.lit(False)
     if stored is not None:
-        before = stored.select(*keys).distinct()
-        firsts = firsts.join(before, list(ref.keys), "left_anti").unionByName(
-            before.select(*keys, F.lit(None).cast("string").alias("first"))
-        )
-    new = firsts.groupBy(F.col("first").alias("dump_id")).agg(
-        F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("rej"), F.count(F.lit(1)).alias("new")
+        firsts = firsts.join(stored.select(*keys, F.lit(True).alias("held")).distinct(), list(ref.keys), "full_outer")
+        held = F.col("held").isNotNull()
+    new = firsts.groupBy(F.when(~held, F.col("first")).alias("dump_id")).agg(
+        F.lit(0).cast("bigint").alias("n"),
+        F.lit(0).cast("bigint").alias("rej"),
+        F.count(F.lit(1)).alias("new"),
+        F.count_if(held & F.col("first").isNotNull()).alias("hit"),
     )
     return per_dump.unionByName(new).select(
         F.lit(ref.space).alias("space"), F.lit(ref.kind).alias("kind"), F.lit(ref.label).alias("label"), "*"
@@ -117,22 +153,35 @@ def import_dumps(
 ) -> DataFrame:
     """Load every dump in ``lines`` into the graph folder ``out``; return the per-dump report.
 
-    ``catalog`` gives each label's types; without one, every column stays a
-    string and the labels come from the dumps' headers.
+    ``catalog`` gives each label's types. Without one, labels of ``existing``
+    keep the columns and types they have there; other labels come from the
+    dumps' headers, and all their columns stay strings. ``out/_summary`` tells
+    per label what the whole import did to the rows stored before.
     """
     spark = lines.sparkSession
     run = storage.new_work_path(spark, "import")
     try:
-        staged = dumpread.stage_records(lines, f"{run}/records")
+        staged, digest = dumpread.stage_records(lines, f"{run}/records")
+        refused: set[tuple[str, str]] = set()
+        typed = set(catalog if catalog is not None else existing or ())
         if catalog is None:
-            catalog = untyped_catalog_of_staged(staged)
+            known = {ref: existing[ref].schema for ref in typed}
+            unknown = staged
+            for ref in typed:
+                unknown = unknown.filter(~((F.col("kind") == ref.kind) & (F.col("space") == ref.space) & (F.col("label") == ref.label)))
+            catalog, refused = untyped_catalog_of_staged(unknown)
+            catalog = Catalog({**catalog, **known})
+        if refused:
+            bad = spark.createDataFrame(sorted(refused), "dump_id string, file_name string")
+            staged = staged.join(bad, dumps.FILE, "left_anti")
+        _claim(spark, out, {"records": digest, "columns": {ref.dir_name: catalog[ref].simpleString() for ref in catalog}})
         # One row per file: metadata, bounded by the number of files.
         files = dumps.route(dumps.entries(lines)).select("dump_id", "file_name", "kind", "space", "label", "reason").collect()
         dump_ids = sorted({r.dump_id for r in files})
         skipped = [
-            (r.dump_id, r.file_name, r.reason or "unknown_label")
+            (r.dump_id, r.file_name, r.reason or ("bad_header" if (r.dump_id, r.file_name) in refused else "unknown_label"))
             for r in files
-            if r.reason is not None or LabelRef(r.space, r.kind, r.label) not in catalog
+            if r.reason is not None or (r.dump_id, r.file_name) in refused or LabelRef(r.space, r.kind, r.label) not in catalog
         ]
         commit_parquet(spark.createDataFrame(skipped, SKIPPED_SCHEMA).coalesce(1), f"{out}/{SKIPPED_DIR}")
 
@@ -141,7 +190,7 @@ def import_dumps(
             keys = list(ref.keys)
             # Typed once; refused records, winners and counts all read it back.
             typed_path = f"{run}/typed/{ref.dir_name}"
-            dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema).write.parquet(typed_path)
+            dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema, ref not in typed).write.parquet(typed_path)
             conformed = spark.read.parquet(typed_path)
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
             stored = None
@@ -165,24 +214,40 @@ def import_dumps(
             for s_ in stats[1:]:
                 all_stats = all_stats.unionByName(s_)
             for r in all_stats.groupBy("space", "kind", "label", "dump_id").agg(
-                F.sum("n").alias("n"), F.sum("rej").alias("rej"), F.sum("new").alias("new")
+                F.sum("n").alias("n"), F.sum("rej").alias("rej"), F.sum("new").alias("new"), F.sum("hit").alias("hit")
             ).collect():
-                totals[(r.space, r.kind, r.label, r.dump_id)] = [r.n, r.rej, r.new]
+                totals[(r.space, r.kind, r.label, r.dump_id)] = [r.n, r.rej, r.new, r.hit]
         report: list[tuple] = []
+        summary: list[tuple] = []
         for ref in catalog:
-            total = totals.get((ref.space, ref.kind, ref.label, None), [0, 0, 0])[2]
+            name = (ref.space, ref.kind, ref.label)
+            _, _, before, hit = totals.get((*name, None), [0, 0, 0, 0])
+            total, read, rejected = before, 0, 0
             for d in dump_ids:
-                n, rej, new = totals.get((ref.space, ref.kind, ref.label, d), [0, 0, 0])
-                total += new
-                report.append((d, ref.space, ref.kind, ref.label, n, rej, total))
+                n, rej, new, _ = totals.get((*name, d), [0, 0, 0, 0])
+                total, read, rejected = total + new, read + n, rejected + rej
+                report.append((d, *name, n, rej, total))
+            summary.append((*name, before, read, rejected, total - before, hit, total))
     finally:
         if storage.exists(spark, run):
             storage.delete(spark, run)
+    commit_parquet(spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1), f"{out}/{SUMMARY_DIR}")
     result = spark.createDataFrame(report, REPORT_SCHEMA)
     commit_parquet(result.coalesce(1), f"{out}/{REPORT_DIR}")
     return spark.read.parquet(f"{out}/{REPORT_DIR}")
 
 
+def _restore_export(spark: SparkSession, dump: str, out: str, existing: Graph | None) -> DataFrame:
+    """A self-describing dump copied over ``existing`` into ``out``; the report of ``import_dumps``."""
+    from graphcrate.plans import copy, export
+
+    graph = export.read_export(spark, dump)
+    _claim(spark, out, {"export": dump.rstrip("/"), "columns": {ref.dir_name: graph.schema(ref).simpleString() for ref in graph}})
+    report = copy.copy_graph(graph, existing or Graph(spark, {}), out)
+    name = F.lit(dump.rstrip("/").rsplit("/", 1)[-1]).alias("dump_id")
+    return report.select(name, "space", "kind", "label", "rows_read", F.lit(0).cast("bigint").alias("rows_rejected"), "rows_stored")
+
+
 def import_graph(
     spark: SparkSession,
     dump_paths: Sequence[str] | str,
@@ -195,9 +260,21 @@ def import_graph(
 
     Fails when a path does not exist. A single file must route by its own
     name (``<kind>__<space>__<label>.csv``).
+
+    A folder that ``export_graph`` wrote is restored from what it records:
+    ``sep`` and ``catalog`` are not used, nothing is refused, and records with
+    the same key collapse to the latest version, as when a graph is copied.
+    Such a folder is imported on its own.
     """
+    from graphcrate.plans import export
+
     if isinstance(dump_paths, str):
         dump_paths = [dump_paths]
+    own = [p for p in dump_paths if storage.exists(spark, f"{p}/{export.SCHEMA_DIR}")]
+    if own:
+        if len(dump_paths) > 1:
+            raise ValueError(f"{own[0]} describes itself: import it on its own, over the others as existing")
+        return _restore_export(spark, own[0], out, existing)
     parts = []
     for i, p in enumerate(dump_paths):
         if not storage.exists(spark, p):

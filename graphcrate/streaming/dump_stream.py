@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphcrate import storage
 from graphcrate.graph import Catalog, Graph, LabelRef
 from graphcrate.plans.common import commit_parquet
-from graphcrate.plans.restore import import_dumps
+from graphcrate.plans.restore import SKIPPED_DIR, import_dumps, skipped_entries
 from graphcrate.sources import dumps
 from graphcrate.sources.dumps import LINES_COLUMNS
 
@@ -94,6 +94,8 @@ def start_dump_stream(
             if existing is not None:
                 base = Graph(spark, {r: existing[r] for r in existing if r in touched}, catalog)
             import_dumps(batch, version, Catalog({r: catalog[r] for r in touched}), base)
+        else:
+            commit_parquet(skipped_entries(batch, catalog), f"{version}/{SKIPPED_DIR}")
         if initial is not None and prev_version is None:
             for ref in initial:
                 if ref not in touched:

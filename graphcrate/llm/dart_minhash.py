@@ -130,8 +130,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = sketches.groupBy("content").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.max("n_words").alias("n_words"))
     same = stage(same, "texts")
     keys = same.where("n_words > 0 and head is not null").select("head", F.explode("bands").alias("band"))
-    # Two members that each other one of a bucket is compared with: the smallest id and the smallest hash.
-    picks = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("head").alias("p1"), F.min_by("head", F.xxhash64("head")).alias("p2"))
+    # Two members that each other one of a bucket is compared with: the smallest id, and one that differs from bucket to bucket.
+    picks = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("head").alias("p1"), F.min_by("head", F.xxhash64("band", "head")).alias("p2"))
     picks = picks.where("n > 1").select("band", F.explode(F.array_distinct(F.array("p1", "p2"))).alias("pick"))
     pairs = keys.join(picks, "band").where("head <> pick")
     pairs = stage(pairs.select(F.least("head", "pick").alias("a"), F.greatest("head", "pick").alias("b")).distinct(), "pairs")

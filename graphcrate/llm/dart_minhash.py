@@ -11,7 +11,9 @@ costs n + k log k steps for k coordinates, not n k.
 
 Signatures are cut into bands. Texts that agree in a whole band share a
 bucket; each member of a bucket is compared exactly with two of its members,
-never with all, and links are joined into classes.
+never with all, and links are joined into components. Buckets that still hold
+several components are split by a second band, and each part gets two picks
+of its own, from different components.
 
 Defined results: null and empty texts, and texts of the same words in the
 same order, form one class each; a text of fewer words than a shingle is one
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphcrate.llm.bytepair import text_blocks
@@ -119,6 +121,32 @@ def _similar(batches):
         yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(scores, pa.float64())], ["a", "b", "similarity"])
 
 
+def _links(rows: DataFrame, keys: DataFrame, *picks: Column) -> DataFrame:
+    """Similar pairs ``a``, ``b`` of different components, out of ``keys(head, component, band)``.
+
+    Each member of a bucket is compared with the members that ``picks`` (aggregates of ``member``) name there.
+    """
+    keys = keys.select("band", F.struct("head", "component").alias("member"))
+    chosen = keys.groupBy("band").agg(F.min("member.component").alias("low"), F.max("member.component").alias("high"), F.array(*picks).alias("picks"))
+    chosen = chosen.where("low <> high").select("band", F.explode(F.array_distinct("picks")).alias("pick"))
+    pairs = keys.join(chosen, "band").where("member.component <> pick.component")
+    a, b = F.least("member", "pick"), F.greatest("member", "pick")
+    pairs = stage(pairs.select(a["head"].alias("a"), b["head"].alias("b")).distinct(), "pairs")
+    texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    links = both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint, similarity double")
+    return links.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+
+
+def _narrow(keys: DataFrame) -> DataFrame:
+    """Buckets of texts that agree in two bands, for members of buckets that hold several components."""
+    mixed = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
+    members = keys.join(mixed, "band").groupBy("head", "component").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    couples = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 1, BANDS), lambda y: F.xxhash64(x, y)))
+    return members.select("head", "component", F.explode(F.flatten(couples)).alias("band"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (smallest id of its class) and ``n_words``.
 
@@ -129,17 +157,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stage(rows.mapInArrow(_sketch, "doc_id bigint, content bigint, n_words bigint, bands array<bigint>"), "sketches")
     same = sketches.groupBy("content").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.max("n_words").alias("n_words"))
     same = stage(same, "texts")
-    keys = same.where("n_words > 0 and head is not null").select("head", F.explode("bands").alias("band"))
-    # Two members that each other one of a bucket is compared with: the smallest id, and one that differs from bucket to bucket.
-    picks = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("head").alias("p1"), F.min_by("head", F.xxhash64("band", "head")).alias("p2"))
-    picks = picks.where("n > 1").select("band", F.explode(F.array_distinct(F.array("p1", "p2"))).alias("pick"))
-    pairs = keys.join(picks, "band").where("head <> pick")
-    pairs = stage(pairs.select(F.least("head", "pick").alias("a"), F.greatest("head", "pick").alias("b")).distinct(), "pairs")
-    texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    links = both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint, similarity double")
-    merged = components(links.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    worded = same.where("n_words > 0 and head is not null")
+    keys = worded.select("head", F.col("head").alias("component"), F.explode("bands").alias("band"))
+    # The smallest id joins most members of a group at once; the other pick differs from bucket to bucket.
+    merged = components(_links(rows, keys, F.min("member"), F.min_by("member", F.xxhash64("band", "member.head"))))
+    # Components count alike here, however many members they have, so that single texts get their turn.
+    by_component = F.struct(F.xxhash64("band", "member.component"), F.xxhash64("band", "member.head"))
+    keys = worded.join(merged.withColumnRenamed("id", "head"), "head", "left")
+    keys = stage(keys.select("head", F.coalesce("component", "head").alias("component"), F.explode("bands").alias("band")), "keys")
+    late = _links(rows, _narrow(keys), F.min_by("member", by_component), F.max_by("member", by_component))
+    merged = components(late.union(merged.select("id", "component")))
     heads = same.select("content", "head").join(merged.withColumnRenamed("id", "head"), "head", "left")
     heads = heads.select("content", F.coalesce("component", "head").alias("class_id"))
     return sketches.select("doc_id", "content", "n_words").join(heads, "content").select("doc_id", "class_id", "n_words")

@@ -136,6 +136,28 @@ def test_near_duplicates(spark):
     assert {r.doc_id for r in dart_minhash.keep_one_of_each(table(spark, rows)).collect()} == {3, 4, 1, 2, None}
 
 
+def test_near_duplicate_classes_equal_brute_force_in_a_spread_out_group(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(250):
+        words = list(rng.choice(texts[-40:]) if texts and rng.random() < 0.7 else base)
+        for i in rng.sample(range(120), rng.randint(1, 4)):
+            words[i] = f"x{rng.randint(0, 10**6)}"
+        texts.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(116)} for w in texts]
+    expected = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if both >= 0.8 * (len(a) + len(sets[j]) - both) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 10 < len(set(expected)) < 240
+    got = dart_minhash.near_duplicates(table(spark, [(i, " ".join(w)) for i, w in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(expected))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     items = dart_minhash.mix(np.arange(1000, dtype=np.uint64))
     sets, owners = np.concatenate((items[:900], items[100:])), np.repeat([0, 1], 900)

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.int32(2**31 - 1)
 BLOCK_CHARS = 1_000_000
-MEMO_PIECES = 150_000
+MEMO_PIECES = 500_000
 
 
 def _byte_alphabet() -> dict[str, int]:

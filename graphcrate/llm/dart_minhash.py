@@ -10,10 +10,10 @@ in doubling cells until each coordinate has a dart, so a set of n elements
 costs n + k log k steps for k coordinates, not n k.
 
 Signatures are cut into bands. Texts that agree in a whole band share a
-bucket; each member of a bucket is compared exactly with two of its members,
-never with all, and links are joined into components. Buckets that still hold
-several components are split by a second band, and each part gets two picks
-of its own, from different components.
+bucket; each member of a bucket is first compared exactly with two of its
+members, and links are joined into components. Members of buckets that still
+hold several components are then joined on their rarest shingles, which finds
+every similar pair among them.
 
 Defined results: null and empty texts, and texts of the same words in the
 same order, form one class each; a text of fewer words than a shingle is one
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphcrate.llm.bytepair import text_blocks
@@ -36,6 +36,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
 FIRST_CELL = 2.0**-14
+#: Shingles are counted by hash on so many counters; the counts only put them in order.
+COUNTERS = 1 << 20
+#: Texts with one early shingle that are compared in one go.
+PART = 2000
+#: Room for rounding where sizes are compared with shares of sizes.
+SLACK = 1e-6
 
 
 def _poisson_steps(mean: float) -> np.ndarray:
@@ -121,17 +127,26 @@ def _similar(batches):
         yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(scores, pa.float64())], ["a", "b", "similarity"])
 
 
-def _links(rows: DataFrame, keys: DataFrame, *picks: Column) -> DataFrame:
-    """Similar pairs ``a``, ``b`` of different components, out of ``keys(head, component, band)``.
+def _mixed(keys: DataFrame) -> DataFrame:
+    """Buckets ``band`` that hold several components."""
+    return keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
 
-    Each member of a bucket is compared with the members that ``picks`` (aggregates of ``member``) name there.
+
+def _picked(keys: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of each member of a bucket with two of its members.
+
+    The smallest id joins most members of a group at once; the other pick differs from bucket to bucket.
     """
-    keys = keys.select("band", F.struct("head", "component").alias("member"))
-    chosen = keys.groupBy("band").agg(F.min("member.component").alias("low"), F.max("member.component").alias("high"), F.array(*picks).alias("picks"))
-    chosen = chosen.where("low <> high").select("band", F.explode(F.array_distinct("picks")).alias("pick"))
-    pairs = keys.join(chosen, "band").where("member.component <> pick.component")
-    a, b = F.least("member", "pick"), F.greatest("member", "pick")
-    pairs = stage(pairs.select(a["head"].alias("a"), b["head"].alias("b")).distinct(), "pairs")
+    keys = keys.select("band", F.col("head").alias("member"))
+    picks = F.array(F.min("member"), F.min_by("member", F.xxhash64("band", "member")))
+    chosen = keys.groupBy("band").agg(F.count("*").alias("n"), picks.alias("picks")).where("n > 1")
+    pairs = keys.join(chosen.select("band", F.explode(F.array_distinct("picks")).alias("pick")), "band").where("member <> pick")
+    return pairs.select(F.least("member", "pick").alias("a"), F.greatest("member", "pick").alias("b"))
+
+
+def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar."""
+    pairs = stage(pairs.distinct(), "pairs")
     texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -139,12 +154,71 @@ def _links(rows: DataFrame, keys: DataFrame, *picks: Column) -> DataFrame:
     return links.where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
-def _narrow(keys: DataFrame) -> DataFrame:
-    """Buckets of texts that agree in two bands, for members of buckets that hold several components."""
-    mixed = keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    members = keys.join(mixed, "band").groupBy("head", "component").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    couples = F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 1, BANDS), lambda y: F.xxhash64(x, y)))
-    return members.select("head", "component", F.explode(F.flatten(couples)).alias("band"))
+def _count_shingles(batches):
+    """How often shingles fall on each counter."""
+    total = np.zeros(COUNTERS, np.int64)
+    for _, texts in text_blocks(batches):
+        elements, _ = shingles(*word_hashes(texts), SHINGLE_WORDS)
+        total += np.bincount((elements % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    for at in range(0, len(used), 1 << 16):
+        part = used[at : at + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(total[part])], ["counter", "n"])
+
+
+def _rarest(common: np.ndarray):
+    """Per text: its rarest shingles, as many as a similar text of its size or less can't all lack."""
+
+    def cut(batches):
+        for part, texts in text_blocks(batches):
+            elements, owners = shingles(*word_hashes(texts), SHINGLE_WORDS)
+            order = np.lexsort((elements, common[(elements % np.uint64(COUNTERS)).astype(np.int64)], owners))
+            elements, owners = elements[order], owners[order]
+            new = np.ones(len(elements), bool)
+            new[1:] = (elements[1:] != elements[:-1]) | (owners[1:] != owners[:-1])
+            elements, owners = elements[new], owners[new]
+            sizes = np.bincount(owners, minlength=len(texts))
+            at = np.arange(len(elements)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            size = sizes[owners]
+            keep = at <= size - np.ceil(SIMILARITY * size - SLACK)
+            rows = pa.array(owners[keep])
+            columns = [part.column("doc_id").take(rows), part.column("component").take(rows), pa.array(elements[keep].view(np.int64))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(size[keep], pa.int32()), pa.array(at[keep], pa.int32())], ["head", "component", "shingle", "size", "at"])
+
+    return cut
+
+
+def _candidates(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members(doc_id, component)``, with every similar pair of different components among them.
+
+    Shingles are put in one order for all texts, rare ones first. Similar texts
+    share so much that the first shingle they share stands early in both, so
+    only texts with a common early shingle are paired. Where it stands also
+    limits the sizes that fit together.
+    """
+    texts = rows.join(members, "doc_id").select("doc_id", "component", "text")
+    counts = texts.mapInArrow(_count_shingles, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts.column("counter").to_numpy()] = counts.column("n").to_numpy()
+    early = stage(texts.mapInArrow(_rarest(common), "head bigint, component bigint, shingle bigint, size int, at int"), "shingles")
+    # Shingles of one component link nothing; those of many texts are dealt out in squares of parts.
+    shared = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    shared = shared.where("low <> high").select("shingle", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    early = early.join(shared, "shingle").withColumn("own", F.pmod(F.xxhash64("head"), "parts").cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    step = lambda size: F.floor(F.log(size) * 32).cast("int")
+    # Of two texts with x and y shingles, similar ones share at least (x + y) * s / (1 + s).
+    whole = (1 + SIMILARITY) / SIMILARITY
+    small = early.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 / whole - SLACK))
+    small = small.select("shingle", step(F.col("size")).alias("step"), F.col("own").alias("row"), parts.alias("column"), F.struct("size", "head", "component", "at").alias("x"))
+    most = F.least(F.col("size").cast("double"), (F.col("size") - F.col("at")) * whole - F.col("size") + SLACK)
+    large = early.withColumn("most", most).where(F.col("most") >= F.col("size") * SIMILARITY - SLACK)
+    large = large.withColumn("step", F.explode(F.sequence(step(F.col("size") * SIMILARITY - SLACK), step(F.col("most")))))
+    large = large.select("shingle", "step", F.col("own").alias("column"), parts.alias("row"), F.struct("size", "head", "component", "at").alias("y"), "most")
+    pairs = small.join(large, ["shingle", "step", "row", "column"]).where("x.component <> y.component and x.size <= most and struct(x.size, x.head) < struct(y.size, y.head)")
+    pairs = pairs.where((F.col("x.size") - F.col("x.at")) * whole >= F.col("x.size") + F.col("y.size") - SLACK)
+    pairs = pairs.where(F.col("x.size") >= F.col("y.size") * SIMILARITY - SLACK)
+    return pairs.select(F.least("x.head", "y.head").alias("a"), F.greatest("x.head", "y.head").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -158,14 +232,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = sketches.groupBy("content").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.max("n_words").alias("n_words"))
     same = stage(same, "texts")
     worded = same.where("n_words > 0 and head is not null")
-    keys = worded.select("head", F.col("head").alias("component"), F.explode("bands").alias("band"))
-    # The smallest id joins most members of a group at once; the other pick differs from bucket to bucket.
-    merged = components(_links(rows, keys, F.min("member"), F.min_by("member", F.xxhash64("band", "member.head"))))
-    # Components count alike here, however many members they have, so that single texts get their turn.
-    by_component = F.struct(F.xxhash64("band", "member.component"), F.xxhash64("band", "member.head"))
+    keys = worded.select("head", F.explode("bands").alias("band"))
+    merged = components(_links(rows, _picked(keys)))
     keys = worded.join(merged.withColumnRenamed("id", "head"), "head", "left")
     keys = stage(keys.select("head", F.coalesce("component", "head").alias("component"), F.explode("bands").alias("band")), "keys")
-    late = _links(rows, _narrow(keys), F.min_by("member", by_component), F.max_by("member", by_component))
+    members = stage(keys.join(_mixed(keys), "band").select(F.col("head").alias("doc_id"), "component").distinct(), "members")
+    late = _links(rows, _candidates(rows, members))
     merged = components(late.union(merged.select("id", "component")))
     heads = same.select("content", "head").join(merged.withColumnRenamed("id", "head"), "head", "left")
     heads = heads.select("content", F.coalesce("component", "head").alias("class_id"))

@@ -158,6 +158,25 @@ def test_near_duplicate_classes_equal_brute_force_in_a_spread_out_group(spark):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(expected))
 
 
+def test_similar_pairs_in_a_large_group_of_one_template_are_found(spark):
+    # Invented texts: one template with a filling of its own in each, and pairs that share most of theirs.
+    rng = random.Random(6)
+    template = [f"w{i}" for i in range(300)]
+
+    def filled(words, begin, end):
+        return [*words[:begin], *(f"x{rng.getrandbits(60)}" for _ in range(end - begin)), *words[end:]]
+
+    texts, partner = [], {}
+    for _ in range(3000):
+        texts.append(filled(template, 100, 138))
+    for i in range(0, 400):
+        partner[len(texts)] = i
+        texts.append(filled(texts[i], 200, 226))
+    expected = {i: partner.get(i, i) for i in range(len(texts))}
+    got = dart_minhash.near_duplicates(table(spark, [(i, " ".join(w)) for i, w in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in got} == expected
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     items = dart_minhash.mix(np.arange(1000, dtype=np.uint64))
     sets, owners = np.concatenate((items[:900], items[100:])), np.repeat([0, 1], 900)

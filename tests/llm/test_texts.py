@@ -204,6 +204,18 @@ def test_leaks_with_other_numbers(spark):
     assert got.keys() == {1, 2} and got[1].n_changed == 0 and got[2].n_changed > 0
 
 
+def test_leaks_are_found_at_every_place_and_with_a_word_more(spark):
+    # Invented questions.
+    words = "how many green bottles stand on the old wall after three of them fell down".split()
+    named = "in the morning the tall baker Anna Miller sells warm bread to all her many neighbours".split()
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(named)), (3, "which river is long")], "item_id long, text string")
+    more = [*words[:7], "very", *words[7:]]
+    less = " ".join(named).replace("Anna Miller", "Paul")
+    rows = [(10 * k + i, "so " * k + text) for k in range(5) for i, text in enumerate((" ".join(words), " ".join(more), less))]
+    got = {(r.doc_id, r.item_id, r.first_word) for r in benchmark_templates.find_leaks(table(spark, rows), items).collect()}
+    assert got == {(10 * k + i, 1 + i // 2, k) for k in range(5) for i in range(3)}
+
+
 def test_ledger_counts_each_batch_once(spark, scratch, tokenizer):
     counts = token_rollups.count_tokens(table(spark, [(1, "one two"), (2, None), (3, "three")]), tokenizer, "v1")
     ledger = token_rollups.TokenLedger(spark, f"{scratch}/ledger")

@@ -6,7 +6,7 @@ placeholder. Every window of five words of the benchmark is hash-joined with
 every window of the documents. A document has leaked an item if it shares at
 least half of the item's windows in one place, where up to four words may have
 been put in or left out, and if the filled slots agree: one value of the item
-always became the same value.
+always became the same value. Items of up to 13 words have to match whole.
 
 Defined results: null and empty texts match nothing, nor do items and texts
 of under five words; repeated documents and items each match; items without
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 WINDOW = 5
 #: Words that a copy may have more or fewer than the item, between two shared windows.
 SHIFT = 4
+#: Items of fewer windows have to match whole: half of one is a common phrase.
+SHORT = 10
 #: Benchmarks with up to so many windows are sent to all executors (about 60 bytes each).
 BROADCAST_WINDOWS = 500_000
 UNITS = (
@@ -60,8 +62,8 @@ def _windows(df: DataFrame, key: str, with_slots: bool = True) -> DataFrame:
 
 
 def _enough(n: Column, full: Column) -> Column:
-    """Whether ``n`` of the ``full`` windows of an item make a leak."""
-    return n * 2 >= full
+    """Whether ``n`` of the ``full`` windows of an item make a leak: half of them, or all of a short item's."""
+    return F.when(full < SHORT, n >= full).otherwise(n * 2 >= full)
 
 
 def _steady(filled: Column) -> Column:

@@ -216,6 +216,14 @@ def test_leaks_are_found_at_every_place_and_with_a_word_more(spark):
     assert got == {(10 * k + i, 1 + i // 2, k) for k in range(5) for i in range(3)}
 
 
+def test_a_common_phrase_is_no_leak_of_a_short_item(spark):
+    # Invented questions.
+    items = spark.createDataFrame([(1, "what is the value of seven apples"), (2, "what is the value of the old house")], "item_id long, text string")
+    rows = [(1, "nobody asks what is the value of a friend"), (2, "so what is the value of seven apples today")]
+    got = benchmark_templates.find_leaks(table(spark, rows), items).collect()
+    assert [(r.doc_id, r.item_id) for r in got] == [(2, 1)]
+
+
 def test_ledger_counts_each_batch_once(spark, scratch, tokenizer):
     counts = token_rollups.count_tokens(table(spark, [(1, "one two"), (2, None), (3, "three")]), tokenizer, "v1")
     ledger = token_rollups.TokenLedger(spark, f"{scratch}/ledger")

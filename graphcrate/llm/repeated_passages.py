@@ -144,8 +144,8 @@ class Batch:
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
         """Key and surroundings of each suffix; an anchor that has several here sends 0 for them."""
-        around = np.where(self.mixed, 1, self.contexts.astype(np.uint32) | np.uint32(2)).astype(np.uint32)
-        return np.concatenate((self.names, self.shared)), np.concatenate((around, np.zeros(len(self.shared), np.uint32)))
+        around = np.where(self.mixed, np.uint64(1), np.maximum(self.contexts, np.uint64(2)))
+        return np.concatenate((self.names, self.shared)), np.concatenate((around, np.zeros(len(self.shared), np.uint64)))
 
     def settle(self, gone: np.ndarray, unsure: np.ndarray):
         """Per block: runs of windows that go, and single windows still to compare."""
@@ -178,7 +178,7 @@ def _scan_range(table: pa.Table) -> pa.Table:
     """Go through the batches of one key range in order; what each has to know of the others."""
     family, kept, out = LevelFamily(), [], []
     for row in sorted(table.to_pylist(), key=lambda r: r["batch"]):
-        keys, around = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["around"], np.uint32)
+        keys, around = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["around"], np.uint64)
         both = mix(keys ^ mix(around + salt(1)))
         order = np.argsort(both)
         known = np.zeros(len(keys), bool)
@@ -226,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_byt
     def sort_windows(key, table, told):
         found = [w for *_, w in Batch(table).settle(_joined(told, "gone"), _joined(told, "unsure"))]
         windows = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        return _dealt(key[0].as_py(), windows, np.ones(len(windows), np.uint32), ranges)
+        return _dealt(key[0].as_py(), windows, np.ones(len(windows), np.uint64), ranges)
 
     def remove(key, table, told):
         batch = Batch(table)

@@ -124,6 +124,24 @@ def test_repeated_passages_equal_brute_force(spark):
     assert cut.columns == table(spark, rows).columns and cut.count() == len(rows)
 
 
+def test_passages_whose_hashes_agree_in_half_their_bits_stay(spark):
+    # Invented bytes: one string of 20 in many surroundings, two of which have hashes with equal lower halves.
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    some = "".join(rng.choices(letters, k=200_000))
+    block = repeated_passages.Block([(0, 0, some.encode())])
+    at = int(np.argmin((block.sums[20:] - block.sums[:-20]) * block.back[: len(some) - 19]))
+    texts = [some[i : i + 15] + some[at : at + 20] + some[i + 15 : i + 30] for i in range(0, len(some) - 30)]
+    block = repeated_passages.Block([(i, 0, t.encode()) for i, t in enumerate(texts)])
+    low = block.hash(block.begins, 50).astype(np.uint32) | np.uint32(2)
+    order = np.argsort(low, kind="stable")
+    twins = np.flatnonzero(low[order][1:] == low[order][:-1])
+    assert len(twins)
+    rows = [(k, texts[order[twins[0] + k]]) for k in (0, 1)]
+    got = repeated_passages.remove_repeated_passages(table(spark, rows), batch_bytes=50).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def test_near_duplicates(spark):
     rng = random.Random(3)
     base = [str(rng.random()) for _ in range(200)]

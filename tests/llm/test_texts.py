@@ -237,7 +237,7 @@ def test_leaks_are_found_at_every_place_and_with_a_word_more(spark):
 def test_a_common_phrase_is_no_leak_of_a_short_item(spark):
     # Invented questions.
     items = spark.createDataFrame([(1, "what is the value of seven apples"), (2, "what is the value of the old house")], "item_id long, text string")
-    rows = [(1, "nobody asks what is the value of a friend"), (2, "so what is the value of seven apples today")]
+    rows = [(1, "nobody asks what is the value of a friend"), (2, "so what is the value of seven apples today"), (3, "what is the value of a friend"), (4, "what is the value of seven friends")]
     got = benchmark_templates.find_leaks(table(spark, rows), items).collect()
     assert [(r.doc_id, r.item_id) for r in got] == [(2, 1)]
 

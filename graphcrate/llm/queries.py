@@ -14,6 +14,8 @@ from graphcrate.llm import (
     page_content,
     quality_rules,
     repeated_passages,
+    sequence_packing,
+    source_divergence,
     token_files,
     token_rollups,
     toxicity,
@@ -81,3 +83,13 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_content.extract(_table(spark, tables_dir, "pages"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"), sequence_packing.word_tokenizer_path())

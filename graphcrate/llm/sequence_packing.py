@@ -76,10 +76,10 @@ class WordEncoder:
         single = [bytes([b]) for b in range(256)]
         order = dict.fromkeys([*single, *(b + self.MARK for b in single), *(spelled(a + b) for a, b in merges)])
         ranks = {token: rank for rank, token in enumerate(order)}
-        self.ids = np.zeros(len(ranks), "<u4")
+        self.ids = [b""] * len(ranks)
         for token, i in vocab.items():
             if (rank := ranks.get(spelled(token))) is not None:
-                self.ids[rank] = i
+                self.ids[rank] = i.to_bytes(4, "little")
         self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"] if t["special"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -99,8 +99,10 @@ class WordEncoder:
     def _learn(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            parts = self.cut.split(word) if self.cut else [word]
-            ids = b"".join(self.special.get(part) or self._merged(part) for part in parts)
+            if self.cut and self.cut.search(word):
+                ids = b"".join(self.special.get(part) or self._merged(part) for part in self.cut.split(word))
+            else:
+                ids = self._merged(word)
         self.recent[word] = ids
         return ids
 
@@ -108,7 +110,15 @@ class WordEncoder:
         if not text.isascii():
             # Lower-casing goes letter by letter: a sigma at the end of a word is like any other.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.ids[[i for p in self.PRETOKEN.findall(text.lower()) for i in self.merge(p.encode() + self.MARK)]].tobytes()
+        text = text.lower()
+        if text.isalpha():
+            return self._piece(text)
+        if text[:-1].isalpha() and text[-1] in ".,":
+            return self._piece(text[:-1]) + self._piece(text[-1])
+        return b"".join(map(self._piece, self.PRETOKEN.findall(text)))
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join([self.ids[i] for i in self.merge(piece.encode() + self.MARK)])
 
 
 @functools.lru_cache(maxsize=2)

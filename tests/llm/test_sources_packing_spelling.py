@@ -178,7 +178,11 @@ def test_conversations_stay_whole_within_all_three_limits(spark, tokenizer):
         assert sum(r.n_loss for r in examples[i]) == answers
         assert len(examples[i]) == 1 or i == len(turns) - 1
         assert sum(len(r.ids) for r in examples[i]) == 4 * examples[i][0].doc_tokens
-    pieces = [r for s in sequences.values() for r in s]
-    fewest = max(sum(r.length for r in pieces) / limits.tokens, len(pieces) / limits.segments, sum(r.n_loss for r in pieces) / limits.loss)
-    assert len(sequences) < 1.15 * fewest
+    in_turn, room = 0, (0, 0, 0)
+    for _, pieces in sorted(examples.items()):
+        for size in ((r.length, 1, r.n_loss) for r in pieces):
+            if any(a > b for a, b in zip(size, room)):
+                in_turn, room = in_turn + 1, (limits.tokens, limits.segments, limits.loss)
+            room = tuple(b - a for a, b in zip(size, room))
+    assert len(sequences) < 0.85 * in_turn
     assert sequence_packing.pack(rows.limit(0), tokenizer).count() == 0

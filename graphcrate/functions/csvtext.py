@@ -47,6 +47,8 @@ _OUT_TO_IN = "(?s)^(?:" + _FIELD + "{D})*+\"" + _QB + r"\\?\z"
 _IN_TO_IN = (
     "(?s)^" + _QB + r"(?:\\?\z|\"[^{D}]*+{D}(?:" + _FIELD + "{D})*+\"" + _QB + r"\\?\z)"
 )
+# A line without the end of a quoted field that is open where it starts.
+_STAYS_OPEN = "(?s)^" + _QB + r"\\?\z"
 # Every field that is followed by a delimiter (group 1), and the last field.
 _LEADING_FIELDS = r"(?s)\G(" + _FIELD + "){D}"
 _LAST_FIELD = "(?s)^(?:" + _FIELD + "{D})*+(.*)\\z"
@@ -87,6 +89,11 @@ def opens_quote_from_inside(line: Column, delim: Column | str) -> Column:
     return _rlike(line, _pattern(_IN_TO_IN, delim))
 
 
+def closes_quote(line: Column) -> Column:
+    """True when a quoted field that is open where the line starts ends in it."""
+    return line.contains('"') & ~_rlike(line, F.lit(_STAYS_OPEN))
+
+
 def unquote(field: Column) -> Column:
     """Raw field text to its value: null for empty, quotes and backslash escapes removed."""
     body = F.call_function("regexp_extract", field, F.lit(_QUOTED_BODY), F.lit(1))

@@ -5,7 +5,9 @@ The folder holds one Parquet table per name: the label catalog
 tag ``social.person``, ``transfer`` is edge ``pay.transfer``; a label without
 a table is empty); ``person_replica``, the rows of ``social.person`` already
 stored in a target graph; and ``dump_lines``, raw dumps as text lines
-(dump_id, file_name, line_no, delimiter, line).
+(dump_id, file_name, line_no, delimiter, line); ``backup_lines``, successive
+full backups in the same form; and ``backup_files``, the files of each backup
+(dump_id, file_name, size_bytes).
 
 Jobs that write files use fresh folders under the session's shared scratch
 folder (``spark.checkpoint.dir``).
@@ -22,7 +24,7 @@ from graphcrate.graph import Catalog, Graph, LabelRef
 from graphcrate.operators import bind, census, dumpread, upsert
 from graphcrate.operators.batches import write_batches
 from graphcrate.plans import catalog as catalog_plans
-from graphcrate.plans import export, restore
+from graphcrate.plans import backups, export, restore
 from graphcrate.plans.common import observed_count, observed_value
 from graphcrate.plans.copy import copy_graph
 from graphcrate.plans.renumber import renumber_space
@@ -68,7 +70,7 @@ def scan_dump(spark, tables_dir):
     """Data files of every dump with their kind, space, label and record count."""
     lines = lines_of(spark, tables_dir)
     files = dumps.route(dumps.entries(lines)).filter(F.col("reason").isNull())
-    recs = dumps.records(dumpread.routed_lines(lines).select(*dumps.LINES_COLUMNS))
+    recs = dumps.records(dumpread.routed_lines(lines).select(*dumps.LINES_COLUMNS), resume=True)
     counts = recs.filter(F.col("line_no") > 1).groupBy(*dumps.FILE).agg(F.count(F.lit(1)).alias("n"))
     return files.join(counts, dumps.FILE, "left").select(
         *dumps.FILE, "kind", "space", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_records")
@@ -436,6 +438,26 @@ def conform_stream_rejects(spark, tables_dir):
     return run_quality_stream(stream, catalog_of(spark, tables_dir), storage.new_work_path(spark, "dumpquality"))
 
 
+# --- backups --------------------------------------------------------------------
+
+
+def _backups(spark, tables_dir) -> tuple[DataFrame, DataFrame, Catalog]:
+    lines = table(spark, tables_dir, "backup_lines").select(*dumps.LINES_COLUMNS)
+    return table(spark, tables_dir, "backup_files"), lines, catalog_of(spark, tables_dir)
+
+
+def salvage_backup(spark, tables_dir):
+    """Every intact record of damaged backups restored; what each file lost."""
+    files, lines, catalog = _backups(spark, tables_dir)
+    return backups.salvage(files, lines, storage.new_work_path(spark, "salvage"), catalog)
+
+
+def backup_changes(spark, tables_dir):
+    """What changed in the graph from each backup to the next, label by label."""
+    files, lines, catalog = _backups(spark, tables_dir)
+    return backups.changes(files, lines, storage.new_work_path(spark, "states"), catalog)
+
+
 # --- reference SQL ---------------------------------------------------------------
 # What some of the jobs above return, stated in plain SQL over the same tables
 # (DuckDB dialect), used to test them.

@@ -25,8 +25,11 @@ from graphcrate.sources import dumps
 
 META = ["dump_id", "file_name", "line_no"]
 
+# A quoted field of the record never closes before its file ends.
+DAMAGED = "damaged"
+
 # Reasons a dump record is refused, in the order they are tested.
-REJECT_REASONS = ("unknown_column", "malformed", "null_key", "bad_value")
+REJECT_REASONS = (DAMAGED, "unknown_column", "malformed", "null_key", "bad_value")
 
 
 def routed_lines(lines: DataFrame) -> DataFrame:
@@ -44,8 +47,8 @@ def label_lines(lines: DataFrame, ref: LabelRef) -> DataFrame:
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Records with their field arrays: dump_id, file_name, line_no, delimiter, text, fields."""
-    return dumps.parse(dumps.records(lines))
+    """Records with their field arrays: dump_id, file_name, line_no, delimiter, text, damaged, fields."""
+    return dumps.parse(dumps.records(lines, resume=True))
 
 
 def parsed_staged(lines: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def parsed_staged(lines: DataFrame) -> DataFrame:
     from graphcrate import storage
 
     path = storage.new_work_path(lines.sparkSession, "records")
-    recs = parsed(lines).select(*META, "blk", "fields")
+    recs = parsed(lines).select(*META, "blk", "damaged", "fields")
     recs.write.parquet(path)
     return lines.sparkSession.read.schema(recs.schema).parquet(path)
 
@@ -65,8 +68,8 @@ def parsed_staged(lines: DataFrame) -> DataFrame:
 def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str] = (), skip_nameless: bool = False) -> DataFrame:
     """Data records bound to ``columns`` by their file's header.
 
-    Returns dump_id, file_name, line_no, n_fields, n_header, unknown_column
-    (the file's header names a column outside ``columns``), then one text
+    Returns dump_id, file_name, line_no, damaged, n_fields, n_header, unknown_column
+    (the file's header names a column outside ``columns``, or is damaged), then one text
     column per name (null when the header lacks it). Files whose header lacks
     a ``required`` column contribute no records. A header field without a name
     counts as an unknown column unless ``skip_nameless``.
@@ -80,9 +83,10 @@ def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str
     unknown = F.exists(named, lambda h: h.isNull() | ~F.array_contains(known, h))
     return data.select(
         *META,
+        "damaged",
         F.size("fields").alias("n_fields"),
         F.size("header").alias("n_header"),
-        unknown.alias("unknown_column"),
+        (unknown | F.col("bad_header")).alias("unknown_column"),
         *dumps.bind(F.col("fields"), F.col("header"), list(columns)),
     )
 
@@ -93,21 +97,16 @@ def label_text_records(lines: DataFrame, ref: LabelRef, columns: Sequence[str])
 
 
 def well_formed(bound: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Records whose field count equals their header's, as text: meta columns then ``columns``."""
-    return bound.filter(F.col("n_fields") == F.col("n_header")).select(*META, *columns)
+    """Undamaged records whose field count equals their header's, as text: meta columns then ``columns``."""
+    return bound.filter(~F.col("damaged") & (F.col("n_fields") == F.col("n_header"))).select(*META, *columns)
 
 
 def _key_missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def conform(bound: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Type bound text records against ``schema``.
-
-    Returns the meta columns, ``__reason`` (null when accepted, else the first of
-    ``unknown_column``, ``malformed``, ``null_key``, ``bad_value``) and the typed
-    columns (null for refused records).
-    """
+def _judged(bound: DataFrame, schema: T.StructType, keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``bound`` with the first reason to refuse each record (null: none), and its typed columns."""
     checks = {f.name: convert(F.col(f"`{f.name}`"), f.dataType) for f in schema.fields}
     all_ok = F.lit(True)
     for ok, _ in checks.values():
@@ -116,18 +115,25 @@ def conform(bound: DataFrame, schema: T.StructType, keys: Sequence[str]) -> Data
     for k in keys:
         key_missing = key_missing | _key_missing(F.col(f"`{k}`"))
     reason = (
-        F.when(F.col("unknown_column"), F.lit("unknown_column"))
+        F.when(F.col("damaged"), F.lit(DAMAGED))
+        .when(F.col("unknown_column"), F.lit("unknown_column"))
         .when(F.col("n_fields") != F.col("n_header"), F.lit("malformed"))
         .when(key_missing, F.lit("null_key"))
         .when(~all_ok, F.lit("bad_value"))
     )
-    staged = bound.withColumn(REASON_TMP, reason)
-    accepted = F.col(REASON_TMP).isNull()
-    return staged.select(
-        *META,
-        REASON_TMP,
-        *[F.when(accepted, checks[f.name][1]).cast(f.dataType).alias(f.name) for f in schema.fields],
-    )
+    typed = [F.when(F.col(REASON_TMP).isNull(), checks[f.name][1]).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return bound.withColumn(REASON_TMP, reason), typed
+
+
+def conform(bound: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Type bound text records against ``schema``.
+
+    Returns the meta columns, ``__reason`` (null when accepted, else the first
+    of ``REJECT_REASONS`` that applies) and the typed columns (null for
+    refused records).
+    """
+    judged, typed = _judged(bound, schema, keys)
+    return judged.select(*META, REASON_TMP, *typed)
 
 
 def accepted(conformed: DataFrame, schema: T.StructType) -> DataFrame:
@@ -143,12 +149,12 @@ def rejected(conformed: DataFrame) -> DataFrame:
 def stage_records(lines: DataFrame, path: str) -> tuple[DataFrame, str]:
     """Parse the records of every data file once and write them to ``path``.
 
-    The staged table (dump_id, file_name, line_no, fields) is partitioned by
+    The staged table (dump_id, file_name, line_no, blk, damaged, fields) is partitioned by
     kind, space and label, so each label's later work reads only its own
     partition. Returns the staged table and a digest of its records, which is
     taken while they are written.
     """
-    recs = parsed(routed_lines(lines).select(*dumps.LINES_COLUMNS)).select(*META, "blk", "fields")
+    recs = parsed(routed_lines(lines).select(*dumps.LINES_COLUMNS)).select(*META, "blk", "damaged", "fields")
     # The label comes from the file name itself: a per-row expression, no join.
     labelled = dumps.route(recs).drop("reason")
     seen = Observation()
@@ -163,11 +169,11 @@ def staged_label(staged: DataFrame, ref: LabelRef) -> DataFrame:
     """One label's records out of a staged table."""
     return staged.filter(
         (F.col("kind") == ref.kind) & (F.col("space") == ref.space) & (F.col("label") == ref.label)
-    ).select(*META, "blk", "fields")
+    ).select(*META, "blk", "damaged", "fields")
 
 
 def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType, skip_nameless: bool = False) -> DataFrame:
-    """Type one label's parsed records (dump_id, file_name, line_no, blk, fields)."""
+    """Type one label's parsed records (dump_id, file_name, line_no, blk, damaged, fields)."""
     return conform(bind_records(recs, schema.fieldNames(), skip_nameless=skip_nameless), schema, KEY_COLUMNS[ref.kind])
 
 
@@ -188,27 +194,11 @@ def conform_text(df: DataFrame, schema: T.StructType, keys: Sequence[str]) -> tu
     extra = [c for c in df.columns if c not in names]
     bound = df.select(
         *[(F.col(f"`{n}`") if n in df.columns else F.lit(None).cast("string")).alias(n) for n in names],
+        F.lit(False).alias("damaged"),
         F.lit(bool(extra)).alias("unknown_column"),
         F.lit(0).alias("n_fields"),
         F.lit(0).alias("n_header"),
     )
-    checks = {f.name: convert(F.col(f"`{f.name}`"), f.dataType) for f in schema.fields}
-    all_ok = F.lit(True)
-    for ok, _ in checks.values():
-        all_ok = all_ok & ok
-    key_missing = F.lit(False)
-    for k in keys:
-        key_missing = key_missing | _key_missing(F.col(f"`{k}`"))
-    reason = (
-        F.when(F.col("unknown_column"), F.lit("unknown_column"))
-        .when(key_missing, F.lit("null_key"))
-        .when(~all_ok, F.lit("bad_value"))
-    )
-    staged = bound.withColumn(REASON_TMP, reason)
-    accepted_rows = staged.filter(F.col(REASON_TMP).isNull()).select(
-        *[checks[f.name][1].cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
-    refused = staged.filter(F.col(REASON_TMP).isNotNull()).select(
-        *[F.col(f"`{n}`") for n in names], F.col(REASON_TMP).alias(REASON)
-    )
-    return accepted_rows, refused
+    judged, typed = _judged(bound, schema, keys)
+    refused = judged.filter(F.col(REASON_TMP).isNotNull()).select(*[F.col(f"`{n}`") for n in names], F.col(REASON_TMP).alias(REASON))
+    return judged.filter(F.col(REASON_TMP).isNull()).select(*typed), refused

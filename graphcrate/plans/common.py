@@ -16,13 +16,14 @@ def commit_parquet(df: DataFrame, path: str) -> bool:
     The rows go to a fresh attempt folder beside ``path`` which is renamed to
     ``path`` after the write job commits. When ``path`` already exists (an
     earlier run finished it) nothing is written and False is returned. An
-    interrupted attempt leaves only an ``.attempt-*`` folder, never a partial
-    ``path``.
+    interrupted attempt leaves only an ``_attempt-*`` folder, which Spark
+    doesn't read, never a partial ``path``.
     """
     spark = df.sparkSession
     if storage.exists(spark, path):
         return False
-    attempt = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex[:12]}"
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex[:12]}-{name}"
     df.write.mode("errorifexists").parquet(attempt)
     storage.rename(spark, attempt, path)
     return True

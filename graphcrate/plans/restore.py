@@ -6,8 +6,9 @@
 * every entry that is not a data file is listed in ``out/_skipped`` with its
   reason, and so is every data file of a label the catalog does not know;
 * each label's records are parsed, bound by header and typed; the refused
-  ones go to ``out/_rejects/<kind>__<space>__<label>`` with file, line and
-  reason;
+  ones, damaged ones among them, go to ``out/_rejects/<kind>__<space>__<label>``
+  with file, line and reason, and ``out/_files/<kind>__<space>__<label>`` counts
+  the records of each file;
 * per key, the accepted record latest in (dump, file, line) wins and replaces
   any stored row with that key whole; stored rows with other keys stay;
 * tag labels of a space are written before its edge labels; labels of
@@ -50,6 +51,7 @@ REPORT_SCHEMA = (
 SKIPPED_DIR = "_skipped"
 SKIPPED_SCHEMA = "dump_id string, file_name string, reason string"
 REJECTS_DIR = "_rejects"
+FILES_DIR = "_files"
 REPORT_DIR = "_report"
 SUMMARY_DIR = "_summary"
 SUMMARY_SCHEMA = (
@@ -104,7 +106,7 @@ def untyped_catalog_of_staged(staged: DataFrame) -> tuple[Catalog, set[tuple[str
     return catalog, refused
 
 
-def _claim(spark: SparkSession, out: str, inputs: dict) -> None:
+def claim(spark: SparkSession, out: str, inputs: dict) -> None:
     """Record what ``out`` is made from; fail if it holds anything made from something else."""
     path, text = f"{out}/{INPUTS_FILE}", json.dumps(inputs, sort_keys=True)
     if storage.exists(spark, path):
@@ -116,16 +118,27 @@ def _claim(spark: SparkSession, out: str, inputs: dict) -> None:
         storage.write_text(spark, path, text)
 
 
-def _label_stats(conformed: DataFrame, ref: LabelRef, stored: DataFrame | None) -> DataFrame:
+def _file_counts(conformed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file with lines: data records, damaged and otherwise refused ones, and whether its header is damaged."""
+    damaged = F.col(REASON_TMP) == dumpread.DAMAGED
+    counts = conformed.groupBy(*dumps.FILE).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(damaged).alias("n_damaged"),
+        F.count_if(F.col(REASON_TMP).isNotNull() & ~damaged).alias("n_rejected"),
+    )
+    return headers.select(*dumps.FILE, "bad_header").join(counts, dumps.FILE, "left").na.fill(0)
+
+
+def _label_stats(conformed: DataFrame, files: DataFrame, ref: LabelRef, stored: DataFrame | None) -> DataFrame:
     """Per dump: records read, records refused, and keys stored for the first time by it.
 
     Keys already in ``stored`` before any dump count under dump_id null, where
     ``hit`` says how many of them some dump replaced.
     """
     keys = [col(k) for k in ref.keys]
-    per_dump = conformed.groupBy("dump_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(REASON_TMP).isNotNull()).alias("rej"),
+    per_dump = files.groupBy("dump_id").agg(
+        F.sum("n_records").alias("n"),
+        F.sum(F.col("n_damaged") + F.col("n_rejected")).alias("rej"),
         F.lit(0).cast("bigint").alias("new"),
         F.lit(0).cast("bigint").alias("hit"),
     )
@@ -174,7 +187,7 @@ def import_dumps(
         if refused:
             bad = spark.createDataFrame(sorted(refused), "dump_id string, file_name string")
             staged = staged.join(bad, dumps.FILE, "left_anti")
-        _claim(spark, out, {"records": digest, "columns": {ref.dir_name: catalog[ref].simpleString() for ref in catalog}})
+        claim(spark, out, {"records": digest, "columns": {ref.dir_name: catalog[ref].simpleString() for ref in catalog}})
         # One row per file: metadata, bounded by the number of files.
         files = dumps.route(dumps.entries(lines)).select("dump_id", "file_name", "kind", "space", "label", "reason").collect()
         dump_ids = sorted({r.dump_id for r in files})
@@ -190,9 +203,11 @@ def import_dumps(
             keys = list(ref.keys)
             # Typed once; refused records, winners and counts all read it back.
             typed_path = f"{run}/typed/{ref.dir_name}"
-            dumpread.conform_records(dumpread.staged_label(staged, ref), ref, schema, ref not in typed).write.parquet(typed_path)
+            recs = dumpread.staged_label(staged, ref)
+            dumpread.conform_records(recs, ref, schema, ref not in typed).write.parquet(typed_path)
             conformed = spark.read.parquet(typed_path)
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
+            commit_parquet(_file_counts(conformed, dumps.headers(recs)), f"{out}/{FILES_DIR}/{ref.dir_name}")
             stored = None
             if existing is not None and ref in existing:
                 own = [c for c in existing[ref].columns if c not in schema.fieldNames()]
@@ -200,7 +215,7 @@ def import_dumps(
             acc = dumpread.accepted(conformed, schema)
             winners = latest_per_key(acc, keys, dumpread.META).select(*[col(n) for n in schema.fieldNames()])
             commit_parquet(replace_into(stored, winners, keys), f"{out}/{ref.dir_name}")
-            return _label_stats(conformed, ref, stored)
+            return _label_stats(conformed, spark.read.parquet(f"{out}/{FILES_DIR}/{ref.dir_name}"), ref, stored)
 
         stats = list(in_load_order(catalog, load).values())
         if existing is not None:
@@ -242,7 +257,7 @@ def _restore_export(spark: SparkSession, dump: str, out: str, existing: Graph |
     from graphcrate.plans import copy, export
 
     graph = export.read_export(spark, dump)
-    _claim(spark, out, {"export": dump.rstrip("/"), "columns": {ref.dir_name: graph.schema(ref).simpleString() for ref in graph}})
+    claim(spark, out, {"export": dump.rstrip("/"), "columns": {ref.dir_name: graph.schema(ref).simpleString() for ref in graph}})
     report = copy.copy_graph(graph, existing or Graph(spark, {}), out)
     name = F.lit(dump.rstrip("/").rsplit("/", 1)[-1]).alias("dump_id")
     return report.select(name, "space", "kind", "label", "rows_read", F.lit(0).cast("bigint").alias("rows_rejected"), "rows_stored")

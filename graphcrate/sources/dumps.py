@@ -101,12 +101,20 @@ def _prefix_windows():
     return blk, upto, per_file
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     """Group physical lines into logical records.
 
     Returns dump_id, file_name, blk (block of the record's first line),
-    line_no (line where the record starts), delimiter and text (its lines
-    joined with LF).
+    line_no (line where the record starts), delimiter, text (its lines
+    joined with LF) and damaged (a quoted field of it never closes).
+
+    A field that never closes takes the rest of its file into its record.
+    With ``resume`` the record ends with the line that opens the field, and
+    the next line starts a new one: a stray quote costs one record, and no
+    task joins more lines than a real record has. A field left open by a line
+    closes if any later line of the file holds the end of one; so the last
+    such line of each file, found with the table of blocks below, is where
+    reading changes from following quotes to taking line by line.
 
     Each line is classified by what it does to the quote state: read from a
     record start (``a``) or from inside a quoted field (``b``), does it end
@@ -180,35 +188,43 @@ def records(lines: DataFrame) -> DataFrame:
         F.max_by("p", "line_no").alias("bp"),
         F.max(F.when(F.col("s_if0") == 0, F.col("line_no"))).alias("last0"),
         F.max(F.when(F.col("s_if1") == 0, F.col("line_no"))).alias("last1"),
+        F.max(F.when(csvtext.closes_quote(F.col("line")), F.col("line_no"))).alias("close") if resume else F.lit(None).cast("bigint").alias("close"),
     )
     upto_b = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_b = per_file.rowsBetween(Window.unboundedPreceding, -1)
     bflip = F.when(F.col("bp") == 1, 1).otherwise(0)
-    blocks = blocks.select("*", F.sum(bflip).over(upto_b).alias("cbf"))
+    blocks = blocks.select("*", F.sum(bflip).over(upto_b).alias("cbf"), F.max("close").over(Window.partitionBy(*FILE)).alias("last_close"))
     lcb = F.last(
         F.when(F.col("bp") >= 2, F.struct((F.col("bp") - 2).alias("v"), F.col("cbf").alias("cbf"))),
         ignorenulls=True,
     ).over(before_b)
     blocks = blocks.select(
-        *FILE, "blk", "last0", "last1", F.coalesce(F.sum(bflip).over(before_b), F.lit(0)).alias("cbf_before"), lcb.alias("lcb")
+        *FILE, "blk", "last0", "last1", "last_close", F.coalesce(F.sum(bflip).over(before_b), F.lit(0)).alias("cbf_before"), lcb.alias("lcb")
     )
     s0 = F.when(
         F.col("lcb").isNotNull(), (F.col("lcb.v") + F.col("cbf_before") - F.col("lcb.cbf")) % 2
     ).otherwise(F.col("cbf_before") % 2)
     last_start = F.when(s0 == 0, F.col("last0")).otherwise(F.col("last1"))
-    blocks = blocks.select(*FILE, "blk", s0.alias("s0"), F.max(last_start).over(before_b).alias("prev"))
+    blocks = blocks.select(*FILE, "blk", s0.alias("s0"), F.max(last_start).over(before_b).alias("prev"), "last_close")
 
     x = x.join(blocks, [*FILE, "blk"])
     zero = F.col("s0") == 0
     s = F.when(zero, F.col("s_if0")).otherwise(F.col("s_if1"))
     rec = F.coalesce(F.when(zero, F.col("ls_if0")).otherwise(F.col("ls_if1")), F.col("prev"))
+    if resume:
+        last_close = F.coalesce("last_close", F.lit(0))
+        alone = F.col("line_no") > last_close
+        s, rec = F.when(alone, F.lit(0)).otherwise(s), F.when(alone, F.col("line_no")).otherwise(rec)
     # e: still inside a quote after this line?
     e = F.when(s == 0, F.col("a")).otherwise(F.col("b"))
+    damaged = F.lit(False)
+    if resume:
+        damaged, e = e & (F.col("line_no") >= last_close), e & (F.col("line_no") < last_close)
     whole_blk = Window.partitionBy(*FILE, "blk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     x = x.select(
-        *FILE, "blk", "line_no", "delimiter", "line", rec.alias("rec"), e.alias("e"),
+        *FILE, "blk", "line_no", "delimiter", "line", rec.alias("rec"), e.alias("e"), damaged.alias("damaged"),
         F.last(F.struct(rec.alias("rec"), e.alias("e"))).over(whole_blk).alias("tail"),
     )
 
@@ -226,6 +242,7 @@ def records(lines: DataFrame) -> DataFrame:
             F.first("delimiter").alias("delimiter"),
             F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
             F.max_by("e", "line_no").alias("open_at_end"),
+            F.max("damaged").alias("damaged"),
         )
         # A quote still open at the end of the file runs to the end, final LF included.
         text = F.concat(
@@ -233,7 +250,7 @@ def records(lines: DataFrame) -> DataFrame:
             F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
         )
         blk = F.floor((F.col("rec") - 1) / BLOCK_LINES).alias("blk")
-        return grouped.select(*FILE, blk, F.col("rec").alias("line_no"), "delimiter", text.alias("text"))
+        return grouped.select(*FILE, blk, F.col("rec").alias("line_no"), "delimiter", text.alias("text"), (F.col("damaged") | F.col("open_at_end")).alias("damaged"))
 
     inside = assemble(x.filter(~crossing), [*FILE, "blk", "rec"])
     across = assemble(x.filter(crossing), [*FILE, "rec"])
@@ -246,8 +263,8 @@ def parse(recs: DataFrame) -> DataFrame:
 
 
 def headers(parsed: DataFrame) -> DataFrame:
-    """First record of every file: dump_id, file_name, header (array of names)."""
-    return parsed.filter(F.col("line_no") == 1).select(*FILE, F.col("fields").alias("header"))
+    """First record of every file: dump_id, file_name, header (array of names), bad_header (it is damaged)."""
+    return parsed.filter(F.col("line_no") == 1).select(*FILE, F.col("fields").alias("header"), F.col("damaged").alias("bad_header"))
 
 
 def with_headers(parsed: DataFrame, header_filter: Column | None = None) -> DataFrame:

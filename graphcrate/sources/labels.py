@@ -83,7 +83,7 @@ def scan_dump(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """
     lines = dumps.read_dump_files(spark, path, sep)
     files = dumps.route(dumps.entries(lines)).filter(F.col("reason").isNull())
-    recs = dumps.records(dumpread.routed_lines(lines).select(*dumps.LINES_COLUMNS))
+    recs = dumps.records(dumpread.routed_lines(lines).select(*dumps.LINES_COLUMNS), resume=True)
     counts = recs.filter(F.col("line_no") > 1).groupBy(*dumps.FILE).agg(F.count(F.lit(1)).alias("n"))
     return files.join(counts, dumps.FILE, "left").select(
         "file_name", "kind", "space", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_records")

@@ -20,6 +20,10 @@ from graphcrate.sources import dumps
 
 LABEL = ["dump_id", "space", "kind", "label"]
 
+# Damaged records count as malformed, every other reason for itself.
+COUNTED = {r: [r] for r in dumpread.REJECT_REASONS if r != dumpread.DAMAGED}
+COUNTED["malformed"].append(dumpread.DAMAGED)
+
 
 def quality_counts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Per dump and label with a routed file: n_records, one count per reason, n_accepted."""
@@ -32,7 +36,7 @@ def quality_counts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     reason = F.col(REASON_TMP)
     counts = reduce(DataFrame.union, per_label).groupBy(*LABEL).agg(
         F.count(F.lit(1)).alias("n_records"),
-        *[F.count_if(reason == r).alias(f"n_{r}") for r in dumpread.REJECT_REASONS],
+        *[F.count_if(reason.isin(*reasons)).alias(f"n_{name}") for name, reasons in COUNTED.items()],
         F.count_if(reason.isNull()).alias("n_accepted"),
     )
     known = F.broadcast(catalog.to_table(lines.sparkSession).select("space", "kind", "label").distinct())

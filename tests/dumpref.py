@@ -19,10 +19,10 @@ from textref import file_text, parse_file
 KEYS = {"tag": ["_vertexId"], "edge": ["_srcId", "_dstId", "_rank"]}
 
 
-def load(tables_dir: str):
+def load(tables_dir: str, table: str = "dump_lines"):
     con = duckdb.connect()
     rows = con.execute(
-        f"SELECT dump_id, file_name, delimiter, line_no, line FROM '{tables_dir}/dump_lines.parquet'"
+        f"SELECT dump_id, file_name, delimiter, line_no, line FROM '{tables_dir}/{table}.parquet'"
     ).fetchall()
     files = defaultdict(list)
     delim = {}

@@ -98,9 +98,9 @@ def test_plain_file_has_one_header_and_all_rows(spark, tables_dir):
 _FIELD_CHARS = st.sampled_from(list('ab ,|\t"\\\r\nx%') + ["é"])
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.text(_FIELD_CHARS, max_size=12), min_size=1, max_size=40), st.sampled_from([",", "|", "\t"]))
-def test_records_match_brute_force(spark, pieces, sep):
+@settings(max_examples=50, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(_FIELD_CHARS, max_size=12), min_size=1, max_size=40), st.sampled_from([",", "|", "\t"]), st.booleans())
+def test_records_match_brute_force(spark, pieces, sep, resume):
     # Made-up file text: random fragments joined into lines, quotes and escapes anywhere.
     text = "".join(pieces)
     lines = text.split("\n")
@@ -113,10 +113,16 @@ def test_records_match_brute_force(spark, pieces, sep):
     old = dumps.BLOCK_LINES
     dumps.BLOCK_LINES = 3
     try:
-        got = dumps.parse(dumps.records(df)).select("line_no", "fields").collect()
+        got = dumps.parse(dumps.records(df, resume)).select("line_no", "fields", "damaged").collect()
     finally:
         dumps.BLOCK_LINES = old
-    expected = textref.parse_file(textref.file_text([(i + 1, l) for i, l in enumerate(lines)]), sep)
+    damaged = [] if resume else None
+    expected = textref.parse_file(textref.file_text([(i + 1, l) for i, l in enumerate(lines)]), sep, damaged)
+    if resume:
+        assert sorted(r.line_no for r in got if r.damaged) == damaged
+        # What is left of a damaged record's values isn't used.
+        assert sorted(r.line_no for r in got) == sorted(n for n, _ in expected)
+        got, expected = [r for r in got if not r.damaged], [(n, f) for n, f in expected if n not in damaged]
     assert sorted((r.line_no, list(r.fields)) for r in got) == sorted((n, f) for n, f in expected)
 
 

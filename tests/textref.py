@@ -7,8 +7,12 @@ shares no code or regular expressions with the Spark implementation.
 from __future__ import annotations
 
 
-def parse_file(text: str, delim: str) -> list[tuple[int, list[str | None]]]:
-    """Records of one file's text: (start line, field values)."""
+def parse_file(text: str, delim: str, damaged: list[int] | None = None) -> list[tuple[int, list[str | None]]]:
+    """Records of one file's text: (start line, field values).
+
+    With a list ``damaged``, a record with a field that never closes ends with
+    the line that opens it, and its start line is added to the list.
+    """
     out = []
     i, n, line = 0, len(text), 1
     while i < n:
@@ -17,6 +21,7 @@ def parse_file(text: str, delim: str) -> list[tuple[int, list[str | None]]]:
         while True:
             # one field
             if i < n and text[i] == '"':
+                opened = i, line
                 i += 1
                 buf = []
                 closed = False
@@ -36,6 +41,10 @@ def parse_file(text: str, delim: str) -> list[tuple[int, list[str | None]]]:
                         line += 1
                     buf.append(c)
                     i += 1
+                if not closed and damaged is not None:
+                    damaged.append(start_line)
+                    i, line = text.index("\n", opened[0]), opened[1]
+                    buf = [text[opened[0] : i]]
                 if closed:
                     while i < n and text[i] not in (delim, "\n"):
                         buf.append(text[i])

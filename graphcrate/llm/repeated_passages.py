@@ -27,6 +27,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -207,6 +208,28 @@ def _spans(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def _unused(docs: DataFrame) -> str:
+    """A name that no column has, in whatever case."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
+def _batch_of(rows: DataFrame, ranges: int):
+    """A function from an id to its batch: about equal shares of all ids, in id order.
+
+    The bounds are fixed once. Each use of the batches below reads the same
+    ones, whether or not Spark keeps the exchange between them.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = rows.approxQuantile("doc_id", shares, 1 / (4 * ranges)) if ranges > 1 else []
+    bounds = np.unique(np.array(bounds or [], np.float64).astype(np.int64))
+
+    @F.pandas_udf("int")
+    def batch(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), side="right").astype(np.int32))
+
+    return batch
+
+
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and, if asked for, ``kept``.
 
@@ -214,11 +237,11 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False, batch_byt
     of its bytes goes whole. With it comes ``rest``, a struct of the other columns.
     """
     rest = [docs[c] for c in docs.columns if c not in ("doc_id", "text")] if with_text else []
-    rest = F.struct(*rest, F.lit(0).alias("_")).alias("rest")
+    rest = F.struct(*rest, F.lit(0).alias(_unused(docs))).alias("rest")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"), rest)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // batch_bytes))
-    texts = rows.repartitionByRange(ranges, "doc_id").withColumn("batch", F.spark_partition_id())
+    texts = rows.withColumn("batch", _batch_of(rows, ranges)(F.coalesce("doc_id", F.lit(FIRST))))
 
     def sort_suffixes(key, table):
         return _dealt(key[0].as_py(), *Batch(table).entries(), ranges)

@@ -167,9 +167,13 @@ def score_documents(docs: DataFrame, scores: WordScores) -> DataFrame:
 def without_toxic(docs: DataFrame, scores: WordScores) -> DataFrame:
     """``docs`` without toxic texts; rows pass by as they are, so ids needn't be unique."""
 
+    def clean(text: str) -> bool:
+        tokens = words(text)
+        return _score(segments(tokens, scores), len(tokens), scores.decay) < 0.5
+
     def run(batches):
         for batch in batches:
-            texts = [words(t.as_py() or "") for t in batch.column("text")]
-            yield batch.filter(pa.array([_score(segments(w, scores), len(w), scores.decay) < 0.5 for w in texts], pa.bool_()))
+            # One text's words at a time: those of a whole batch take many times its size.
+            yield batch.filter(pa.array([clean(t.as_py() or "") for t in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

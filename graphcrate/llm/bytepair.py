@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.int32(2**31 - 1)
 BLOCK_CHARS = 1_000_000
-MEMO_PIECES = 500_000
+MEMO_PIECES = 250_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -282,20 +282,24 @@ class TextStream:
 
 
 class Encoder:
-    """The transducer over many texts, with a memo of merged pieces of bounded size."""
+    """The transducer over many texts, with a memo of merged pieces of bounded size.
+
+    A full memo becomes the older one; pieces found there come back, so
+    common ones are merged once and rare ones are forgotten.
+    """
 
     #: Space inside a longer run of white space: the one place where cutting at spaces would change tokens.
     inside_run = re.compile(r"\s (?:\s|\Z)")
 
     def __init__(self, table: MergeTable):
-        self.table, self.memo = table, {}
+        self.table, self.memo, self.older = table, {}, {}
         self.pattern = regex.compile(PRETOKEN)
         self.cut = re.compile("(" + "|".join(map(re.escape, table.special)) + ")") if table.special else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian uint32 bytes."""
         if len(self.memo) > MEMO_PIECES:
-            self.memo.clear()
+            self.memo, self.older = {}, self.memo
         known, found, gaps, wanted = self.memo.get, [], [], set()
         for text in texts:
             keys = self._keys(text)
@@ -304,7 +308,9 @@ class Encoder:
             wanted.update([k for _, k in new])
             found.append(ids)
             gaps.append(new)
-        self._learn(list(wanted))
+        again = {k: ids for k in wanted if (ids := self.older.get(k)) is not None}
+        self.memo.update(again)
+        self._learn([k for k in wanted if k not in again])
         for ids, new in zip(found, gaps):
             for i, key in new:
                 ids[i] = self.memo[key]

@@ -100,7 +100,17 @@ def test_licence_places(spark):
         license_templates.compile_template("a <<beginOptional>> b")
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_repeated_passages_equal_brute_force(spark, reuse):
+    # Which text goes must not depend on whether Spark keeps an exchange or runs it again.
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        check_repeated_passages(spark)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def check_repeated_passages(spark):
     rng = random.Random(2)
     parts = ["".join(rng.choices("abc de", k=rng.randint(5, 120))) for _ in range(20)]
     rows = [(rng.choice([None, *range(60)]), "".join(rng.choices(parts, k=rng.randint(0, 5))) + rng.choice(["", "é🙂" * 20, "a" * 130])) for _ in range(120)]
@@ -120,8 +130,9 @@ def test_repeated_passages_equal_brute_force(spark):
     for size in (3000, 1 << 22):
         got = repeated_passages.remove_repeated_passages(table(spark, rows), batch_bytes=size).collect()
         assert collections.Counter(map(tuple, got)) == expected
-    cut = repeated_passages.cut_repeated_passages(table(spark, rows))
-    assert cut.columns == table(spark, rows).columns and cut.count() == len(rows)
+    clashing = table(spark, rows).withColumnRenamed("words", "_")
+    cut = repeated_passages.cut_repeated_passages(clashing)
+    assert cut.columns == clashing.columns and cut.count() == len(rows)
 
 
 def test_passages_whose_hashes_agree_in_half_their_bits_stay(spark):
@@ -287,3 +298,18 @@ def test_empty_tables(spark, tokenizer):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_documents(docs, toxicity.learn(docs, labels)).count() == 0
     assert benchmark_templates.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_pipeline_keeps_clean_documents_and_their_first_copies(spark, scratch, small_tables_dir, tokenizer):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{small_tables_dir}/documents.parquet")
+    toxic = spark.read.parquet(f"{small_tables_dir}/labels.parquet").where("toxic = 1")
+    got = corpus_pipeline.run(spark, small_tables_dir)
+    assert set(got.columns) == {"doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lossless"}
+    kept = {r.doc_id for r in got.where("lossless").collect()}
+    assert len(kept) == got.count() and kept <= {r.doc_id for r in docs.select("doc_id").collect()}
+    bad = {r.doc_id for r in toxic.collect()}
+    classes = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(docs.join(toxic, "doc_id", "left_anti")).collect()}
+    # All but leaks are still there, as one document of each class. So few labels teach only some toxic words.
+    assert len(kept - bad) > 0.9 * len(set(classes.values())) and len(kept & bad) < 0.5 * len(bad)

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from graphcrate.functions.ordering import col
+
 TAG = "tag"
 EDGE = "edge"
 KINDS = (TAG, EDGE)
@@ -211,6 +213,15 @@ class Graph(Mapping):
             return self._tables[ref]
         return self.spark.createDataFrame([], self.catalog[ref])
 
+    def ordered(self, ref: LabelRef) -> DataFrame:
+        """The label's rows: columns in catalog order, then those the catalog doesn't name.
+
+        Fails if the table lacks a column that the catalog names.
+        """
+        df = self.table(ref)
+        names = self.catalog[ref].fieldNames() if ref in self.catalog else []
+        return df.select(*[col(n) for n in [*names, *(c for c in df.columns if c not in names)]])
+
     def with_table(self, ref: LabelRef, df: DataFrame) -> Graph:
         tables = dict(self._tables)
         tables[ref] = df

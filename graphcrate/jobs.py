@@ -55,8 +55,9 @@ def source_graph(spark: SparkSession, tables_dir: str) -> Graph:
     for ref in cat:
         path = f"{tables_dir}/{ref.label}.parquet"
         if storage.exists(spark, path):
-            tables[ref] = spark.read.parquet(path).select(*[col(n) for n in cat[ref].fieldNames()])
-    return Graph(spark, tables, cat)
+            tables[ref] = spark.read.parquet(path)
+    graph = Graph(spark, tables, cat)
+    return Graph(spark, {ref: graph.ordered(ref) for ref in graph}, cat)
 
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +339,7 @@ def plain_roundtrip_person(spark, tables_dir):
 
 def export_graph(spark, tables_dir):
     """Every label dumped losslessly with its schema; rows per label."""
-    return export.export_graph(source_graph(spark, tables_dir), storage.new_work_path(spark, "export"), ",")
+    return export.export_graph(source_graph(spark, tables_dir), storage.new_work_path(spark, "export"), ",").drop("rows_kept")
 
 
 def export_graph_plain(spark, tables_dir):

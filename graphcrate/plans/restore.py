@@ -42,6 +42,7 @@ from graphcrate.graph import ALL_KEY_NAMES, KEY_COLUMNS, REASON_TMP, Catalog, Gr
 from graphcrate.operators import dumpread
 from graphcrate.operators.upsert import replace_into
 from graphcrate.plans.common import commit_parquet, in_load_order
+from graphcrate.sinks import csv as csvsink
 from graphcrate.sources import dumps
 
 REPORT_SCHEMA = (
@@ -252,13 +253,36 @@ def import_dumps(
     return spark.read.parquet(f"{out}/{REPORT_DIR}")
 
 
-def _restore_export(spark: SparkSession, dump: str, out: str, existing: Graph | None) -> DataFrame:
-    """A self-describing dump copied over ``existing`` into ``out``; the report of ``import_dumps``."""
+def restore_export(spark: SparkSession, dump: str, out: str, existing: Graph | None = None) -> tuple[DataFrame, list[LabelRef]]:
+    """A dump that ``export_graph`` wrote, copied over ``existing`` into ``out``: the copy's report and the labels refused.
+
+    A label is refused, and nothing of it stored, if its rows aren't those that
+    the export recorded: some are lost, come more often or hold another value.
+    Order and files don't matter. Every label is read once to tell, before any
+    is stored. Dumps without such a record are taken as they are.
+    """
     from graphcrate.plans import copy, export
 
-    graph = export.read_export(spark, dump)
-    claim(spark, out, {"export": dump.rstrip("/"), "columns": {ref.dir_name: graph.schema(ref).simpleString() for ref in graph}})
-    report = copy.copy_graph(graph, existing or Graph(spark, {}), out)
+    catalog, sep, _ = export.read_schema(spark, dump)
+
+    def proven(ref: LabelRef) -> bool:
+        path, proof = f"{dump}/{ref.dir_name}", export.read_proof(spark, dump, ref)
+        if not storage.exists(spark, path):
+            return False
+        return proof is None or export.rows_of(csvsink.read_label_csv(spark, path, catalog[ref], sep, strict=False)) == proof
+
+    proofs = in_load_order(catalog, proven)
+    refused = [ref for ref in catalog if not proofs[ref]]
+    graph = export.read_export(spark, dump, [ref for ref in catalog if proofs[ref]])
+    claim(spark, out, {"export": dump.rstrip("/"), "columns": {ref.dir_name: catalog[ref].simpleString() for ref in catalog}})
+    return copy.copy_graph(graph, existing or Graph(spark, {}), out), refused
+
+
+def _restore_whole(spark: SparkSession, dump: str, out: str, existing: Graph | None) -> DataFrame:
+    """``restore_export`` with the report of ``import_dumps``; fails by name for refused labels, once the others are stored."""
+    report, refused = restore_export(spark, dump, out, existing)
+    if refused:
+        raise ValueError(f"{dump}: rows lost, repeated or altered since the export in {', '.join(r.dir_name for r in refused)}")
     name = F.lit(dump.rstrip("/").rsplit("/", 1)[-1]).alias("dump_id")
     return report.select(name, "space", "kind", "label", "rows_read", F.lit(0).cast("bigint").alias("rows_rejected"), "rows_stored")
 
@@ -277,8 +301,9 @@ def import_graph(
     name (``<kind>__<space>__<label>.csv``).
 
     A folder that ``export_graph`` wrote is restored from what it records:
-    ``sep`` and ``catalog`` are not used, nothing is refused, and records with
-    the same key collapse to the latest version, as when a graph is copied.
+    ``sep`` and ``catalog`` are not used, and records with the same key collapse
+    to the latest version, as when a graph is copied. It fails for labels whose
+    rows aren't those exported (see ``restore_export``).
     Such a folder is imported on its own.
     """
     from graphcrate.plans import export
@@ -289,7 +314,7 @@ def import_graph(
     if own:
         if len(dump_paths) > 1:
             raise ValueError(f"{own[0]} describes itself: import it on its own, over the others as existing")
-        return _restore_export(spark, own[0], out, existing)
+        return _restore_whole(spark, own[0], out, existing)
     parts = []
     for i, p in enumerate(dump_paths):
         if not storage.exists(spark, p):

@@ -53,7 +53,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     df = docs.select("doc_id", text.alias("text"))
-    df = df.withColumn("words", F.split(F.regexp_replace("text", f"^{SPACE}+|{SPACE}+$", ""), f"{SPACE}+"))
+    df = df.withColumn("words", F.split(F.regexp_replace("text", rf"^{SPACE}+|{SPACE}+\z", ""), f"{SPACE}+"))
     df = df.withColumn("words", F.when(F.element_at("words", 1) == "", F.array().cast("array<string>")).otherwise(F.col("words")))
     df = df.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(rf"[^\x20\x09-\x0D]")))
     df = df.select(

@@ -224,6 +224,24 @@ def test_quality_measures(spark):
     assert got[4].n_repeat_words == 0 and got[4].kept
 
 
+def test_quality_measures_equal_their_definition(spark):
+    rng = random.Random(8)
+    ends = [" ", "\n", "\r\n", "\t", "\u0085", "\u2028", "\u00a0", "\x1c"]
+    texts = ["".join(rng.choice(["a", "b", "$#", "é🙂"]) + rng.choice(ends) for _ in range(rng.randint(0, 60))) for _ in range(150)]
+    rows = list(enumerate(["abc \u0085", "\u2028", " x\u2029", "a b " * 50_000, *texts]))
+    for r in quality_rules.judge(table(spark, rows)).collect():
+        text = rows[r.doc_id][1]
+        found = re.findall("[^\x20\x09-\x0d]+", text)
+        lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
+        at = collections.defaultdict(list)
+        for i in range(len(found) - 7):
+            at[tuple(found[i : i + 8])].append(i)
+        repeated = {j for places in at.values() if len(places) > 1 for i in places for j in range(i, i + 8)}
+        expected = (len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (len(found) < 20 or 100 * len(repeated) > 30 * len(found))
+
+
 def test_leaks_with_other_numbers(spark):
     # Invented questions.
     text = "A train leaves the town at 12 and rides 340 km to the coast before it turns back at 12 for home"

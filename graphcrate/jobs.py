@@ -108,6 +108,12 @@ def dump_inventory(spark, tables_dir):
     )
 
 
+def detect_dump_delimiter(spark, tables_dir):
+    """The delimiter of every dump and backup, found from their headers."""
+    lines = [table(spark, tables_dir, name).drop("delimiter") for name in ("dump_lines", "backup_lines")]
+    return dumps.detect_delimiters(lines[0].unionByName(lines[1]))
+
+
 def _text_records(spark, tables_dir, ref: LabelRef, require_keys: bool = False):
     cat = catalog_of(spark, tables_dir)
     names = cat[ref].fieldNames()

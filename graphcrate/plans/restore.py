@@ -291,14 +291,15 @@ def import_graph(
     spark: SparkSession,
     dump_paths: Sequence[str] | str,
     out: str,
-    sep: str = ",",
+    sep: str | None = ",",
     catalog: Catalog | None = None,
     existing: Graph | None = None,
 ) -> DataFrame:
     """Load dump folders (or single dump files) into ``out``; later paths win over earlier ones.
 
     Fails when a path does not exist. A single file must route by its own
-    name (``<kind>__<space>__<label>.csv``).
+    name (``<kind>__<space>__<label>.csv``). With ``sep=None`` each dump's
+    delimiter is found from its headers; a dump that fits none, or several, is refused.
 
     A folder that ``export_graph`` wrote is restored from what it records:
     ``sep`` and ``catalog`` are not used, and records with the same key collapse
@@ -323,7 +324,13 @@ def import_graph(
             name = p.rstrip("/").rsplit("/", 1)[-1]
             if not (name.endswith(".csv") and LabelRef.parse_dir_name(name[:-4])):
                 raise ValueError(f"not a data file name: {name}")
-        parts.append(dumps.read_dump_files(spark, p, sep, dump_id=f"{i:06d}"))
+        lines = dumps.read_dump_files(spark, p, sep or dumps.DELIMITERS[0], dump_id=f"{i:06d}")
+        if sep is None:
+            found = dumps.detect_delimiters(lines).first()
+            if found is None or found.delimiter is None:
+                raise ValueError(f"the delimiter of {p} can't be told from its headers")
+            lines = lines.withColumn("delimiter", F.lit(found.delimiter))
+        parts.append(lines)
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)

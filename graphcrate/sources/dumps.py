@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from graphcrate import storage
 from graphcrate.functions import csvtext
+from graphcrate.graph import KEY_COLUMNS
 
 FILE = ["dump_id", "file_name"]
 LINES_COLUMNS = ["dump_id", "file_name", "line_no", "delimiter", "line"]
@@ -91,6 +92,30 @@ def route(files: DataFrame) -> DataFrame:
     )
 
 
+DELIMITERS = (",", "|", "\t", ";")
+
+
+def detect_delimiters(lines: DataFrame) -> DataFrame:
+    """Each dump's delimiter, from its files' headers alone: dump_id, delimiter, n_files.
+
+    A delimiter fits a data file if splitting the first line with it gives the
+    key columns of the file's kind as whole fields. The dump's delimiter is the
+    only one of ``DELIMITERS`` that fits all its data files; it is null if there
+    is no such one. Only first lines are split, and ``lines`` needs no delimiter.
+    """
+    first = route(lines.where("line_no = 1").select(*FILE, "line"))
+    routed = F.col("reason").isNull()
+
+    def fits(sep: str) -> Column:
+        fields = csvtext.split_fields(F.col("line"), sep)
+        named = {kind: F.size(F.array_except(F.array(*map(F.lit, keys)), fields)) == 0 for kind, keys in KEY_COLUMNS.items()}
+        return F.coalesce(F.bool_and(F.when(routed, F.when(F.col("kind") == "tag", named["tag"]).otherwise(named["edge"]))), F.lit(False))
+
+    per_dump = first.groupBy("dump_id").agg(F.count_if(routed).alias("n_files"), F.array(*[F.when(fits(sep), F.lit(sep)) for sep in DELIMITERS]).alias("fit"))
+    fit = F.array_compact("fit")
+    return per_dump.select("dump_id", F.when(F.size(fit) == 1, F.element_at(fit, 1)).alias("delimiter"), "n_files")
+
+
 # --- records -----------------------------------------------------------------
 
 

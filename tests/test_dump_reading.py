@@ -9,6 +9,7 @@ import pytest
 
 import dumpref
 from graphcrate import jobs
+from graphcrate.plans import restore
 from rows import assert_same
 
 
@@ -121,3 +122,28 @@ def test_reject_report(spark, dump):
                 counts[(dd, label[0], label[1], label[2], reason)] += 1
     expected = [(*k, n) for k, n in counts.items()]
     assert_same(expected, [tuple(r) for r in jobs.reject_report(spark, d).collect()])
+
+
+def test_delimiters_are_found_from_headers(spark, dump):
+    d = dump[0]
+    expected = []
+    for name in ("dump_lines", "backup_lines"):
+        files, delim, _ = dumpref.load(d, name)
+        expected += [(i, sep, sum(1 for f in files if f[0] == i and isinstance(dumpref.route(f[1]), tuple))) for i, sep in delim.items()]
+    assert_same(expected, [tuple(r) for r in jobs.detect_dump_delimiter(spark, d).collect()])
+
+
+def test_a_dump_whose_delimiter_stays_unknown_is_refused(spark, scratch):
+    """Invented headers: one dump fits a semicolon, one nothing, one two delimiters."""
+    texts = {"semicolon": "x;_vertexId\n1,5;2\n", "none": "x _vertexId\n1 2\n", "two": "_vertexId,a|_vertexId\n"}
+    for name, text in texts.items():
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/tag__s__a.csv", "w") as f:
+            f.write(text)
+    restore.import_graph(spark, f"{scratch}/semicolon", f"{scratch}/out", sep=None)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/tag__s__a").collect()] == [("2", "1,5")]
+    with pytest.raises(ValueError, match="delimiter"):
+        restore.import_graph(spark, f"{scratch}/none", f"{scratch}/out2", sep=None)
+    # A file that reads well with two delimiters can't decide.
+    with pytest.raises(ValueError, match="delimiter"):
+        restore.import_graph(spark, f"{scratch}/two", f"{scratch}/out3", sep=None)

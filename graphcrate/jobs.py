@@ -25,6 +25,7 @@ from graphcrate.operators import bind, census, dumpread, upsert
 from graphcrate.operators.batches import write_batches
 from graphcrate.plans import catalog as catalog_plans
 from graphcrate.plans import backups, export, restore
+from graphcrate.plans.census_history import update_census
 from graphcrate.plans.common import observed_count, observed_value
 from graphcrate.plans.copy import copy_graph
 from graphcrate.plans.renumber import renumber_space
@@ -445,6 +446,14 @@ def conform_stream_rejects(spark, tables_dir):
     return run_quality_stream(stream, catalog_of(spark, tables_dir), storage.new_work_path(spark, "dumpquality"))
 
 
+def census_history(spark, tables_dir):
+    """The census of every column after each dump, each dump counted as it arrives."""
+    lines, catalog, store = lines_of(spark, tables_dir), catalog_of(spark, tables_dir), storage.new_work_path(spark, "census")
+    for dump in sorted(r.dump_id for r in lines.select("dump_id").distinct().collect()):
+        census_so_far = update_census(lines.where(F.col("dump_id") == dump), store, catalog)
+    return census_so_far
+
+
 # --- backups --------------------------------------------------------------------
 
 

@@ -29,6 +29,7 @@ from graphcrate.plans.census_history import update_census
 from graphcrate.plans.common import observed_count, observed_value
 from graphcrate.plans.copy import copy_graph
 from graphcrate.plans.renumber import renumber_space
+from graphcrate.plans.roll_forward import roll_forward
 from graphcrate.sinks import csv as csvsink
 from graphcrate.sources import dumps
 
@@ -474,6 +475,12 @@ def backup_changes(spark, tables_dir):
     return backups.changes(files, lines, storage.new_work_path(spark, "states"), catalog)
 
 
+def roll_forward_graph(spark, tables_dir):
+    """A standby graph brought from each backup to the next; what each one did to every label."""
+    files, lines, catalog = _backups(spark, tables_dir)
+    return roll_forward(files, lines, storage.new_work_path(spark, "standby"), catalog)
+
+
 # --- reference SQL ---------------------------------------------------------------
 # What some of the jobs above return, stated in plain SQL over the same tables
 # (DuckDB dialect), used to test them.

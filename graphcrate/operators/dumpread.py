@@ -177,6 +177,16 @@ def conform_records(recs: DataFrame, ref: LabelRef, schema: T.StructType, skip_n
     return conform(bind_records(recs, schema.fieldNames(), skip_nameless=skip_nameless), schema, KEY_COLUMNS[ref.kind])
 
 
+def keys_of_bad_records(recs: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
+    """Dump and typed key of the records of one label that are refused for a value, but whose key can be read."""
+    judged, _ = _judged(bind_records(recs, schema.fieldNames()), schema, ref.keys)
+    keys = {k: convert(F.col(f"`{k}`"), schema[k].dataType) for k in ref.keys}
+    readable = F.col(REASON_TMP) == "bad_value"
+    for ok, _ in keys.values():
+        readable = readable & ok
+    return judged.where(readable).select("dump_id", *[v.cast(schema[k].dataType).alias(k) for k, (_, v) in keys.items()]).distinct()
+
+
 def conform_label(lines: DataFrame, ref: LabelRef, schema: T.StructType) -> DataFrame:
     """Type one label's dump records: meta, reason and typed columns for every data record."""
     bound = label_text_records(lines, ref, schema.fieldNames())

@@ -119,7 +119,7 @@ def claim(spark: SparkSession, out: str, inputs: dict) -> None:
         storage.write_text(spark, path, text)
 
 
-def _file_counts(conformed: DataFrame, headers: DataFrame) -> DataFrame:
+def file_counts(conformed: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file with lines: data records, damaged and otherwise refused ones, and whether its header is damaged."""
     damaged = F.col(REASON_TMP) == dumpread.DAMAGED
     counts = conformed.groupBy(*dumps.FILE).agg(
@@ -208,7 +208,7 @@ def import_dumps(
             dumpread.conform_records(recs, ref, schema, ref not in typed).write.parquet(typed_path)
             conformed = spark.read.parquet(typed_path)
             commit_parquet(dumpread.rejected(conformed), f"{out}/{REJECTS_DIR}/{ref.dir_name}")
-            commit_parquet(_file_counts(conformed, dumps.headers(recs)), f"{out}/{FILES_DIR}/{ref.dir_name}")
+            commit_parquet(file_counts(conformed, dumps.headers(recs)), f"{out}/{FILES_DIR}/{ref.dir_name}")
             stored = None
             if existing is not None and ref in existing:
                 own = [c for c in existing[ref].columns if c not in schema.fieldNames()]

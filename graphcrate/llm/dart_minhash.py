@@ -10,10 +10,10 @@ in doubling cells until each coordinate has a dart, so a set of n elements
 costs n + k log k steps for k coordinates, not n k.
 
 Signatures are cut into bands. Texts that agree in a whole band share a
-bucket; each member of a bucket is first compared exactly with two of its
+bucket; each member of a bucket is first compared exactly with one of its
 members, and links are joined into components. Members of buckets that still
-hold several components are then joined on their rarest shingles, which finds
-every similar pair among them.
+hold several components are compared with another member, then joined on their
+rarest shingles, which finds every similar pair among them.
 
 Defined results: null and empty texts, and texts of the same words in the
 same order, form one class each; a text of fewer words than a shingle is one
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphcrate.llm.bytepair import text_blocks
@@ -132,16 +132,12 @@ def _mixed(keys: DataFrame) -> DataFrame:
     return keys.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
 
 
-def _picked(keys: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of each member of a bucket with two of its members.
-
-    The smallest id joins most members of a group at once; the other pick differs from bucket to bucket.
-    """
-    keys = keys.select("band", F.col("head").alias("member"))
-    picks = F.array(F.min("member"), F.min_by("member", F.xxhash64("band", "member")))
-    chosen = keys.groupBy("band").agg(F.count("*").alias("n"), picks.alias("picks")).where("n > 1")
-    pairs = keys.join(chosen.select("band", F.explode(F.array_distinct("picks")).alias("pick")), "band").where("member <> pick")
-    return pairs.select(F.least("member", "pick").alias("a"), F.greatest("member", "pick").alias("b"))
+def _picked(keys: DataFrame, pick: Column) -> DataFrame:
+    """Pairs ``a``, ``b`` of each member of a bucket with one of its members, where they aren't in one component yet."""
+    keys = keys.select("band", F.col("head").alias("member"), "component")
+    chosen = keys.groupBy("band").agg(F.count("*").alias("n"), pick.alias("pick")).where("n > 1").select("band", "pick.*")
+    pairs = keys.join(chosen, "band").where("component <> other")
+    return pairs.select(F.least("member", "picked").alias("a"), F.greatest("member", "picked").alias("b"))
 
 
 def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -221,6 +217,12 @@ def _candidates(rows: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.select(F.least("x.head", "y.head").alias("a"), F.greatest("x.head", "y.head").alias("b"))
 
 
+def _keys(worded: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each text's buckets and its component so far."""
+    keys = worded.join(merged.withColumnRenamed("id", "head"), "head", "left")
+    return stage(keys.select("head", F.coalesce("component", "head").alias("component"), F.explode("bands").alias("band")), "keys")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (smallest id of its class) and ``n_words``.
 
@@ -232,10 +234,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = sketches.groupBy("content").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.max("n_words").alias("n_words"))
     same = stage(same, "texts")
     worded = same.where("n_words > 0 and head is not null")
-    keys = worded.select("head", F.explode("bands").alias("band"))
-    merged = components(_links(rows, _picked(keys)))
-    keys = worded.join(merged.withColumnRenamed("id", "head"), "head", "left")
-    keys = stage(keys.select("head", F.coalesce("component", "head").alias("component"), F.explode("bands").alias("band")), "keys")
+    picked = F.struct(F.col("member").alias("picked"), F.col("component").alias("other"))
+    # The smallest id joins most members of a group at once. Only buckets that still hold several
+    # components are compared again, with a member that differs from bucket to bucket.
+    keys = worded.select("head", F.col("head").alias("component"), F.explode("bands").alias("band"))
+    merged = components(_links(rows, _picked(keys, F.min(picked))))
+    keys = _keys(worded, merged)
+    again = _links(rows, _picked(keys.join(_mixed(keys), "band"), F.min_by(picked, F.xxhash64("band", "member"))))
+    merged = components(again.union(merged.select("id", "component")))
+    keys = _keys(worded, merged)
     members = stage(keys.join(_mixed(keys), "band").select(F.col("head").alias("doc_id"), "component").distinct(), "members")
     late = _links(rows, _candidates(rows, members))
     merged = components(late.union(merged.select("id", "component")))

@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 from graphcrate.llm.bytepair import _byte_alphabet
 
-POOL_TOKENS = 1 << 20
-MEMO_WORDS = 200_000
+POOL_TOKENS = 1 << 18
+MEMO_WORDS = 500_000
 
 
 @dataclass(frozen=True)

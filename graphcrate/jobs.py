@@ -7,7 +7,8 @@ a table is empty); ``person_replica``, the rows of ``social.person`` already
 stored in a target graph; and ``dump_lines``, raw dumps as text lines
 (dump_id, file_name, line_no, delimiter, line); ``backup_lines``, successive
 full backups in the same form; and ``backup_files``, the files of each backup
-(dump_id, file_name, size_bytes).
+(dump_id, file_name, size_bytes). The trade graph is made from the relational
+tables ``customer``, ``supplier``, ``part``, ``orders`` and ``lineitem``.
 
 Jobs that write files use fresh folders under the session's shared scratch
 folder (``spark.checkpoint.dir``).
@@ -24,10 +25,12 @@ from graphcrate.graph import Catalog, Graph, LabelRef
 from graphcrate.operators import bind, census, dumpread, upsert
 from graphcrate.operators.batches import write_batches
 from graphcrate.plans import catalog as catalog_plans
-from graphcrate.plans import backups, export, restore
+from graphcrate.plans import backups, export, increments, restore
 from graphcrate.plans.census_history import update_census
 from graphcrate.plans.common import observed_count, observed_value
 from graphcrate.plans.copy import copy_graph
+from graphcrate.plans.merge_spaces import degrees, merge_spaces
+from graphcrate.plans.relational import Edges, Vertices, load_tables
 from graphcrate.plans.renumber import renumber_space
 from graphcrate.plans.roll_forward import roll_forward
 from graphcrate.sinks import csv as csvsink
@@ -432,6 +435,38 @@ def import_into_live_graph(spark, tables_dir):
     return spark.read.parquet(f"{out}/{restore.SUMMARY_DIR}")
 
 
+def incremental_backup(spark, tables_dir):
+    """Every month's changes backed up on their own, and the graph restored from them; what each month did per label."""
+    base = storage.new_work_path(spark, "monthly")
+    increments.back_up(source_graph(spark, tables_dir), f"{base}/chain")
+    return increments.restore_chain(spark, f"{base}/chain", f"{base}/graph")
+
+
+def merge_all_spaces(spark, tables_dir):
+    """All people and accounts in one space, accounts linked to their owners; each id's tag and number of edges."""
+    merged = merge_spaces(
+        source_graph(spark, tables_dir), "all", storage.new_work_path(spark, "merged"), {"owns": (ACCOUNT, "owner", PERSON.space)}
+    )
+    return degrees(merged)
+
+
+def load_warehouse_graph(spark, tables_dir):
+    """Customers, suppliers, parts and orders as vertices, with what was placed, contained and supplied as edges."""
+    customer, supplier, part, orders, lineitem = (table(spark, tables_dir, t) for t in ("customer", "supplier", "part", "orders", "lineitem"))
+    tags = {
+        "customer": Vertices(customer, "c_custkey"),
+        "supplier": Vertices(supplier, "s_suppkey"),
+        "part": Vertices(part, "p_partkey"),
+        "orders": Vertices(orders, "o_orderkey"),
+    }
+    edges = {
+        "placed": Edges(orders, ("customer", "o_custkey"), ("orders", "o_orderkey")),
+        "contains": Edges(lineitem, ("orders", "l_orderkey"), ("part", "l_partkey"), "l_linenumber", properties=True, order_by="l_shipdate"),
+        "supplies": Edges(lineitem, ("supplier", "l_suppkey"), ("part", "l_partkey")),
+    }
+    return load_tables("trade", tags, edges, storage.new_work_path(spark, "trade"))
+
+
 def copy_space_integer_ids(spark, tables_dir):
     """Space social copied to a space with integer vertex ids; its follows edges."""
     labels = {ref: table(spark, tables_dir, ref.label) for ref in (PERSON, FOLLOWS)}
@@ -596,6 +631,74 @@ SELECT l.space, l.kind, l.label, CAST(coalesce(c.n_rows, 0) AS BIGINT) AS rows_r
 FROM labels l LEFT JOIN counts c USING (space, kind, label) LEFT JOIN stored s USING (space, kind, label)
 """
 
+MONTHLY_CHANGES_SQL = """
+WITH versions AS (
+    SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, [_vertexId] AS key, updated_at FROM person
+    UNION ALL SELECT 'social', 'edge', 'follows', [_srcId, _dstId, CAST(_rank AS VARCHAR)], updated_at FROM follows
+    UNION ALL SELECT 'pay', 'tag', 'account', [CAST(_vertexId AS VARCHAR)], updated_at FROM account
+    UNION ALL SELECT 'pay', 'edge', 'transfer', [CAST(_srcId AS VARCHAR), CAST(_dstId AS VARCHAR), CAST(_rank AS VARCHAR)], updated_at
+        FROM transfer
+),
+changed AS (
+    SELECT space, kind, label, key, CAST(date_trunc('month', updated_at) AS DATE) AS month, count(*) AS n
+    FROM versions GROUP BY ALL
+),
+numbered AS (SELECT *, month = min(month) OVER (PARTITION BY space, kind, label, key) AS is_new FROM changed),
+months AS (
+    SELECT month, space, kind, label, CAST(sum(n) AS BIGINT) AS rows_read, count(*) AS rows_written,
+           count(*) FILTER (is_new) AS n_new, count(*) FILTER (NOT is_new) AS n_replaced
+    FROM numbered GROUP BY month, space, kind, label
+)
+SELECT *, CAST(sum(n_new) OVER (PARTITION BY space, kind, label ORDER BY month) AS BIGINT) AS rows_after FROM months
+"""
+
+MERGED_SPACES_SQL = f"""
+WITH latest_account AS ({LATEST_ACCOUNT_PER_ID_SQL}),
+edges AS (
+    SELECT DISTINCT 'social:' || _srcId AS s, 'social:' || _dstId AS d, _rank, 'follows' AS label FROM follows
+    UNION ALL SELECT DISTINCT 'pay:' || _srcId, 'pay:' || _dstId, _rank, 'transfer' FROM transfer
+    UNION ALL SELECT 'social:' || owner, 'pay:' || _vertexId, 0, 'owns' FROM latest_account WHERE owner IS NOT NULL
+),
+ids AS (
+    SELECT DISTINCT 'social:' || _vertexId AS id, 'person' AS tag, 0 AS o, 0 AS i FROM person
+    UNION ALL SELECT DISTINCT 'pay:' || _vertexId, 'account', 0, 0 FROM account
+    UNION ALL SELECT s, NULL, 1, 0 FROM edges
+    UNION ALL SELECT d, NULL, 0, 1 FROM edges
+)
+SELECT id AS _vertexId, max(tag) AS tag, CAST(sum(o) AS BIGINT) AS n_out, CAST(sum(i) AS BIGINT) AS n_in FROM ids GROUP BY id
+"""
+
+WAREHOUSE_GRAPH_SQL = """
+WITH edges AS (
+    SELECT 'placed' AS label, o_custkey AS s, o_orderkey AS d, 0 AS r FROM orders
+    UNION ALL SELECT 'contains', l_orderkey, l_partkey, l_linenumber FROM lineitem
+    UNION ALL SELECT 'supplies', l_suppkey, l_partkey, 0 FROM lineitem
+),
+stored AS (SELECT DISTINCT * FROM edges WHERE s IS NOT NULL AND d IS NOT NULL AND r IS NOT NULL),
+vertices AS (
+    SELECT DISTINCT 'customer' AS label, c_custkey AS id FROM customer
+    UNION ALL SELECT DISTINCT 'supplier', s_suppkey FROM supplier
+    UNION ALL SELECT DISTINCT 'part', p_partkey FROM part
+    UNION ALL SELECT DISTINCT 'orders', o_orderkey FROM orders
+),
+ends(label, s_tag, d_tag) AS (VALUES ('placed', 'customer', 'orders'), ('contains', 'orders', 'part'), ('supplies', 'supplier', 'part')),
+dangling AS (
+    SELECT label, count(*) AS n FROM stored JOIN ends USING (label)
+    WHERE (s_tag, s) NOT IN (SELECT (label, id) FROM vertices) OR (d_tag, d) NOT IN (SELECT (label, id) FROM vertices)
+    GROUP BY label
+),
+read AS (
+    SELECT label, count(*) AS n, count(*) FILTER (s IS NULL OR d IS NULL OR r IS NULL) AS refused FROM edges GROUP BY label
+)
+SELECT 'trade' AS space, 'edge' AS kind, read.label, read.n AS rows_read, refused AS rows_rejected,
+       (SELECT count(*) FROM stored WHERE stored.label = read.label) AS rows_stored, coalesce(dangling.n, 0) AS n_dangling
+FROM read LEFT JOIN dangling ON read.label = dangling.label
+UNION ALL SELECT 'trade', 'tag', 'customer', count(*), 0, count(DISTINCT c_custkey), 0 FROM customer
+UNION ALL SELECT 'trade', 'tag', 'supplier', count(*), 0, count(DISTINCT s_suppkey), 0 FROM supplier
+UNION ALL SELECT 'trade', 'tag', 'part', count(*), 0, count(DISTINCT p_partkey), 0 FROM part
+UNION ALL SELECT 'trade', 'tag', 'orders', count(*), 0, count(DISTINCT o_orderkey), 0 FROM orders
+"""
+
 TRANSFER_COUNT_SQL = """
 SELECT 'pay' AS space, 'edge' AS kind, 'transfer' AS label, count(*) AS rows_counted FROM transfer
 """

@@ -10,7 +10,7 @@ import pytest
 from graphcrate import jobs
 from rows import assert_same
 
-TABLES = ["person", "person_replica", "follows", "account", "transfer", "label_schema", "dump_lines"]
+TABLES = ["person", "person_replica", "follows", "account", "transfer", "label_schema", "dump_lines", "customer", "supplier", "part", "orders", "lineitem"]
 
 CASES = {
     "scan_vertices": (jobs.scan_vertices, jobs.SCAN_PERSON_SQL),
@@ -35,6 +35,9 @@ CASES = {
     "write_vertex_csv": (jobs.write_vertex_csv, jobs.SCAN_PERSON_SQL),
     "write_edge_csv": (jobs.write_edge_csv, jobs.SCAN_TRANSFER_SQL),
     "upsert_transfer_stream": (jobs.upsert_transfer_stream, jobs.LATEST_TRANSFER_PER_KEY_SQL),
+    "incremental_backup": (jobs.incremental_backup, jobs.MONTHLY_CHANGES_SQL),
+    "merge_spaces": (jobs.merge_all_spaces, jobs.MERGED_SPACES_SQL),
+    "load_warehouse_graph": (jobs.load_warehouse_graph, jobs.WAREHOUSE_GRAPH_SQL),
     "deliver_graph_resume": (jobs.deliver_graph_resume, jobs.ACKNOWLEDGED_ROWS_SQL),
 }
 
@@ -57,7 +60,8 @@ def test_matches_sql(spark, tables_dir, name):
     assert_same(expected, [tuple(r) for r in got.collect()])
 
 
-@pytest.mark.parametrize("name", ["upsert_edges", "upsert_follows", "upsert_vertices", "duplicate_key_report", "dangling_edge_report"])
+@pytest.mark.parametrize("name", ["upsert_edges", "upsert_follows", "upsert_vertices", "duplicate_key_report", "dangling_edge_report",
+                                  "incremental_backup", "merge_spaces", "load_warehouse_graph"])
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
 

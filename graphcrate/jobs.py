@@ -16,6 +16,8 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -845,6 +847,21 @@ def upsert_transfer_stream(spark, tables_dir):
     return run_upsert_stream(stream, list(TRANSFER.keys), storage.new_work_path(spark, "transferstream"))
 
 
+def replicate_graph_stream(spark, tables_dir):
+    """Every label forwarded to a landing folder as its rows arrive; the key and version of each row it then holds."""
+    from graphcrate.sinks.batchfiles import folder_sender
+    from graphcrate.streaming.replicate_stream import held_rows, replicate
+
+    base = storage.new_work_path(spark, "replicate")
+    held = []
+    for ref in (PERSON, FOLLOWS, ACCOUNT, TRANSFER):
+        store = f"{base}/store/{ref.dir_name}"
+        senders = lambda batch_id, store=store: folder_sender(f"{store}/batch={batch_id}")
+        replicate(stream_of(spark, tables_dir, ref.label), ref, senders, f"{base}/receipts/{ref.dir_name}", f"{base}/progress/{ref.dir_name}").awaitTermination()
+        held.append(held_rows(spark, store, ref))
+    return reduce(DataFrame.union, held)
+
+
 def import_dump_stream(spark, tables_dir):
     """dump_lines read as a stream of whole dumps, each imported as it arrives; rows stored per label."""
     from graphcrate.streaming.dump_stream import run_dump_stream
@@ -854,6 +871,16 @@ def import_dump_stream(spark, tables_dir):
     graph = run_dump_stream(stream, storage.new_work_path(spark, "dumpstream"), cat)
     return census.label_inventory(graph).select("space", "kind", "label", F.col("n_rows").alias("rows_stored"))
 
+
+REPLICATED_KEYS_SQL = """
+SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, _vertexId AS source_id, CAST(NULL AS VARCHAR) AS destination_id,
+       CAST(NULL AS BIGINT) AS rank, max(updated_at) AS updated_at FROM person GROUP BY _vertexId
+UNION ALL SELECT 'social', 'edge', 'follows', _srcId, _dstId, _rank, max(updated_at) FROM follows GROUP BY _srcId, _dstId, _rank
+UNION ALL SELECT 'pay', 'tag', 'account', CAST(_vertexId AS VARCHAR), NULL, NULL, max(updated_at) FROM account GROUP BY _vertexId
+UNION ALL SELECT 'pay', 'edge', 'transfer', CAST(_srcId AS VARCHAR), CAST(_dstId AS VARCHAR), _rank, max(updated_at)
+    FROM transfer GROUP BY _srcId, _dstId, _rank
+"""
+
 ACKNOWLEDGED_ROWS_SQL = """
 SELECT 'social' AS space, 'tag' AS kind, 'person' AS label, count(*) AS rows_acknowledged,
        true AS all_batches_within_limit FROM person

@@ -64,12 +64,8 @@ def _batching(size: int):
     return chunks, rows
 
 
-def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: int = 512) -> DataFrame:
-    """Send every row of ``df`` in batches of at most ``batch_size`` rows; return the receipts.
-
-    The receipts are written to ``receipts_path`` (a new location) by the same
-    job that sends, and read back from there.
-    """
+def sending(df: DataFrame, send: Sender, batch_size: int = 512) -> DataFrame:
+    """The receipts of sending ``df``, one for each batch. Whatever reads them sends all rows, so write them once."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     chunks, rows_of = _batching(batch_size)
@@ -90,7 +86,16 @@ def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: i
                 names=["partition", "batch", "n_rows"],
             )
 
-    df.mapInArrow(deliver, RECEIPT_SCHEMA).write.mode("errorifexists").parquet(receipts_path)
+    return df.mapInArrow(deliver, RECEIPT_SCHEMA)
+
+
+def write_batches(df: DataFrame, send: Sender, receipts_path: str, batch_size: int = 512) -> DataFrame:
+    """Send every row of ``df`` in batches of at most ``batch_size`` rows; return the receipts.
+
+    The receipts are written to ``receipts_path`` (a new location) by the same
+    job that sends, and read back from there.
+    """
+    sending(df, send, batch_size).write.mode("errorifexists").parquet(receipts_path)
     return df.sparkSession.read.parquet(receipts_path)
 
 

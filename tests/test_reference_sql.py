@@ -38,6 +38,7 @@ CASES = {
     "incremental_backup": (jobs.incremental_backup, jobs.MONTHLY_CHANGES_SQL),
     "merge_spaces": (jobs.merge_all_spaces, jobs.MERGED_SPACES_SQL),
     "load_warehouse_graph": (jobs.load_warehouse_graph, jobs.WAREHOUSE_GRAPH_SQL),
+    "replicate_graph_stream": (jobs.replicate_graph_stream, jobs.REPLICATED_KEYS_SQL),
     "deliver_graph_resume": (jobs.deliver_graph_resume, jobs.ACKNOWLEDGED_ROWS_SQL),
 }
 
@@ -61,7 +62,7 @@ def test_matches_sql(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("name", ["upsert_edges", "upsert_follows", "upsert_vertices", "duplicate_key_report", "dangling_edge_report",
-                                  "incremental_backup", "merge_spaces", "load_warehouse_graph"])
+                                  "incremental_backup", "merge_spaces", "load_warehouse_graph", "replicate_graph_stream"])
 def test_matches_sql_on_odd_rows(spark, name):
     from conftest import data_root
 

@@ -106,8 +106,11 @@ def split_fields(text: Column, delim: Column | str) -> Column:
     """Split one record's text into its field values (array<string>, nulls for empty fields)."""
     leading = F.call_function("regexp_extract_all", text, _pattern(_LEADING_FIELDS, delim), F.lit(1))
     last = F.call_function("regexp_extract", text, _pattern(_LAST_FIELD, delim), F.lit(1))
-    raw = F.concat(leading, F.array(last))
-    return F.transform(raw, unquote)
+    quoted = F.transform(F.concat(leading, F.array(last)), unquote)
+    # Most records hold no quote: every delimiter ends a field. An escaped character is split on without a pattern.
+    char = F.lit(delim) if isinstance(delim, str) else F.substring(delim, 1, 1)
+    plain = F.split(text, F.when(char.rlike("[0-9A-Za-z]"), char).otherwise(F.concat(F.lit("\\"), char)), -1)
+    return F.when(text.contains('"'), quoted).otherwise(F.transform(plain, lambda v: F.nullif(v, F.lit(""))))
 
 
 # --- plain form writer -------------------------------------------------------

@@ -5,10 +5,9 @@ The pipeline for a label is
     lines --route--> the label's files --records/parse--> field arrays
           --bind by each file's own header--> text columns --conform--> typed rows
 
-Routing is a per-row expression on ``file_name``, so only the label's own
-lines enter the record assembly. Headers are one row per file; the join of
-records to headers is left to the planner, which broadcasts them when the
-runtime size allows.
+File names are routed once each, so only the label's own lines enter the
+record assembly. Routes and headers are one row per file and go to every task;
+what a header means for a label's columns is found out once per file, too.
 """
 
 from __future__ import annotations
@@ -34,7 +33,13 @@ REJECT_REASONS = (DAMAGED, "unknown_column", "malformed", "null_key", "bad_value
 
 def routed_lines(lines: DataFrame) -> DataFrame:
     """Lines of data files only, with the kind, space and label of their file."""
-    return dumps.route(lines).filter(F.col("reason").isNull()).drop("reason")
+    return _with_routes(lines, lines)
+
+
+def _with_routes(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` of data files with their file's route, which is found once for each file name in ``lines``."""
+    routes = dumps.route(lines.select("file_name").distinct()).filter(F.col("reason").isNull()).drop("reason")
+    return rows.join(F.broadcast(routes), "file_name").select(*[F.col(c) for c in rows.columns], "kind", "space", "label")
 
 
 def label_lines(lines: DataFrame, ref: LabelRef) -> DataFrame:
@@ -74,20 +79,26 @@ def bind_records(recs: DataFrame, columns: Sequence[str], required: Sequence[str
     a ``required`` column contribute no records. A header field without a name
     counts as an unknown column unless ``skip_nameless``.
     """
-    keep = None
+    header = dumps.headers(recs)
     if required:
-        keep = F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains("header", c))
-    data = dumps.with_headers(recs, keep)
+        header = header.filter(F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains("header", c)))
     known = F.array(*[F.lit(c) for c in columns])
     named = F.filter("header", lambda h: F.length(h) > 0) if skip_nameless else F.col("header")
     unknown = F.exists(named, lambda h: h.isNull() | ~F.array_contains(known, h))
-    return data.select(
+    header = header.select(
+        *dumps.FILE,
+        F.size("header").alias("n_header"),
+        (unknown | F.col("bad_header")).alias("unknown_column"),
+        F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in columns]).alias("places"),
+    )
+    place = lambda i: F.col("places")[i]
+    return dumps.data_records(recs).join(F.broadcast(header), dumps.FILE).select(
         *META,
         "damaged",
         F.size("fields").alias("n_fields"),
-        F.size("header").alias("n_header"),
-        (unknown | F.col("bad_header")).alias("unknown_column"),
-        *dumps.bind(F.col("fields"), F.col("header"), list(columns)),
+        "n_header",
+        "unknown_column",
+        *[F.when(place(i) > 0, F.try_element_at("fields", place(i))).alias(c) for i, c in enumerate(columns)],
     )
 
 
@@ -155,8 +166,7 @@ def stage_records(lines: DataFrame, path: str) -> tuple[DataFrame, str]:
     taken while they are written.
     """
     recs = parsed(routed_lines(lines).select(*dumps.LINES_COLUMNS)).select(*META, "blk", "damaged", "fields")
-    # The label comes from the file name itself: a per-row expression, no join.
-    labelled = dumps.route(recs).drop("reason")
+    labelled = _with_routes(recs, lines)
     seen = Observation()
     digest = F.bit_xor(F.xxhash64(*META, "fields"))
     labelled.observe(seen, F.count(F.lit(1)).alias("n"), digest.alias("digest")).write.partitionBy("kind", "space", "label").parquet(path)

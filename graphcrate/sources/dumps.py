@@ -136,45 +136,72 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     A field that never closes takes the rest of its file into its record.
     With ``resume`` the record ends with the line that opens the field, and
     the next line starts a new one: a stray quote costs one record, and no
-    task joins more lines than a real record has. A field left open by a line
-    closes if any later line of the file holds the end of one; so the last
-    such line of each file, found with the table of blocks below, is where
-    reading changes from following quotes to taking line by line.
-
-    Each line is classified by what it does to the quote state: read from a
-    record start (``a``) or from inside a quoted field (``b``), does it end
-    inside a quote? That makes the line a function on two states: identity,
-    flip, or a constant. The state at the start of a line is the composition
-    of all functions before it in its file, kept as (last constant, parity of
-    flips since). One windowed pass per block of lines computes, for both
-    possible states at the block start, each line's state and the last record
-    start so far. A small table of blocks then resolves the real state at each
-    block start across the file, and is joined back. Lines starting outside a
-    quote start a record, and lines are grouped by the line their record
-    starts on: in place for records inside one block, through one more
-    shuffle for the few that cross a block boundary.
+    task joins more lines than a real record has.
+
+    A line without a quote leaves the quote state as it is. So only lines with
+    one are ordered and followed (see ``_shared_lines``), which gives the lines
+    of all records that are damaged or span lines. Those are put together;
+    every other line is a record by itself and is neither sorted nor grouped.
     """
-    blk_w, upto, per_file = _prefix_windows()
-    # Lines are shuffled to their (file, block) first and classified after the
-    # shuffle. Every use of the shuffled lines below (the block table, records
-    # inside a block, records across blocks) then plans the same exchange and
-    # Spark reuses it: the line text is read and shuffled once, and the
-    # classification runs in parallel however the input is split. Keys are
-    # made non-nullable so that no inferred null filter makes the uses differ.
+    # Keys are made non-nullable so that no inferred null filter makes the uses of the lines differ.
     x = lines.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FILE],
         F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
         "delimiter",
         "line",
-        F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0)).alias("blk"),
-    ).repartition(*FILE, "blk")
-    a = F.col("a")
-    b = F.col("b")
+    )
+    shared = _shared_lines(x, resume)
+    place = [*FILE, "line_no"]
+    block = lambda n: F.coalesce(F.floor((F.col(n) - 1) / BLOCK_LINES), F.lit(0)).alias("blk")
+    alone = x.join(shared, place, "left_anti").select(*FILE, block("line_no"), "line_no", "delimiter", F.col("line").alias("text"), F.lit(False).alias("damaged"))
+    grouped = x.join(shared, place).groupBy(*FILE, "rec").agg(
+        F.first("delimiter").alias("delimiter"),
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
+        F.max_by("e", "line_no").alias("open_at_end"),
+        F.max("damaged").alias("damaged"),
+    )
+    # A quote still open at the end of the file runs to the end, final LF included.
+    text = F.concat(
+        F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
+        F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
+    )
+    return alone.unionByName(
+        grouped.select(*FILE, block("rec"), F.col("rec").alias("line_no"), "delimiter", text.alias("text"), (F.col("damaged") | F.col("open_at_end")).alias("damaged"))
+    )
+
+
+def _shared_lines(lines: DataFrame, resume: bool) -> DataFrame:
+    """Lines of damaged records and of those that span lines: dump_id, file_name, line_no, rec, e, damaged.
+
+    ``rec`` is the line that the record starts on; ``e`` tells whether a quoted
+    field is still open after the line.
+
+    Each line with a quote is classified by what it does to the quote state:
+    read from a record start (``a``) or from inside a quoted field (``b``), does
+    it end inside a quote? That makes the line a function on two states:
+    identity, flip, or a constant. The state at the start of a line is the
+    composition of all functions before it in its file, kept as (last constant,
+    parity of flips since). One windowed pass per block of lines computes, for
+    both possible states at the block start, each line's state and the last
+    record start so far. A small table of blocks then resolves the real state
+    at each block start across the file, and is joined back.
+
+    With ``resume``, a field left open by a line closes if any later line of the
+    file holds the end of one; so the last such line of each file, found with
+    the table of blocks, is where reading changes from following quotes to
+    taking line by line.
+    """
+    blk_w, upto, per_file = _prefix_windows()
+    # Lines are shuffled to their (file, block) first, so that the table of
+    # blocks and the lines joined with it plan the same exchange.
+    x = lines.where(F.col("line").contains('"')).withColumn("blk", F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0))).repartition(*FILE, "blk")
     x = x.select(
         "*",
         csvtext.opens_quote_from_record_start(F.col("line"), F.col("delimiter")).alias("a"),
         csvtext.opens_quote_from_inside(F.col("line"), F.col("delimiter")).alias("b"),
+        F.lead("line_no").over(blk_w).alias("next_quote"),
     )
+    a, b = F.col("a"), F.col("b")
     # g: 0 identity, 1 flip, 2 constant "outside", 3 constant "inside".
     g = F.when(a == b, a.cast("int") + 2).when(a, F.lit(1)).otherwise(F.lit(0))
     x = x.select("*", g.alias("g"), F.sum(F.when(g == 1, 1).otherwise(0)).over(upto).alias("cf"))
@@ -211,6 +238,7 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
 
     blocks = x.groupBy(*FILE, "blk").agg(
         F.max_by("p", "line_no").alias("bp"),
+        F.min("line_no").alias("first_quote"),
         F.max(F.when(F.col("s_if0") == 0, F.col("line_no"))).alias("last0"),
         F.max(F.when(F.col("s_if1") == 0, F.col("line_no"))).alias("last1"),
         F.max(F.when(csvtext.closes_quote(F.col("line")), F.col("line_no"))).alias("close") if resume else F.lit(None).cast("bigint").alias("close"),
@@ -224,13 +252,13 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
         ignorenulls=True,
     ).over(before_b)
     blocks = blocks.select(
-        *FILE, "blk", "last0", "last1", "last_close", F.coalesce(F.sum(bflip).over(before_b), F.lit(0)).alias("cbf_before"), lcb.alias("lcb")
+        *FILE, "blk", "last0", "last1", "last_close", F.lead("first_quote").over(per_file).alias("next_blk"), F.coalesce(F.sum(bflip).over(before_b), F.lit(0)).alias("cbf_before"), lcb.alias("lcb")
     )
     s0 = F.when(
         F.col("lcb").isNotNull(), (F.col("lcb.v") + F.col("cbf_before") - F.col("lcb.cbf")) % 2
     ).otherwise(F.col("cbf_before") % 2)
     last_start = F.when(s0 == 0, F.col("last0")).otherwise(F.col("last1"))
-    blocks = blocks.select(*FILE, "blk", s0.alias("s0"), F.max(last_start).over(before_b).alias("prev"), "last_close")
+    blocks = blocks.select(*FILE, "blk", s0.alias("s0"), F.max(last_start).over(before_b).alias("prev"), "last_close", "next_blk")
 
     x = x.join(blocks, [*FILE, "blk"])
     zero = F.col("s0") == 0
@@ -245,41 +273,14 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     damaged = F.lit(False)
     if resume:
         damaged, e = e & (F.col("line_no") >= last_close), e & (F.col("line_no") < last_close)
-    whole_blk = Window.partitionBy(*FILE, "blk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    x = x.select(
-        *FILE, "blk", "line_no", "delimiter", "line", rec.alias("rec"), e.alias("e"), damaged.alias("damaged"),
-        F.last(F.struct(rec.alias("rec"), e.alias("e"))).over(whole_blk).alias("tail"),
-    )
-
-    # A record lies inside its block unless it began in an earlier block or is
-    # still open after the block's last line. Records inside a block are put
-    # together where their lines already are (the lines are partitioned by
-    # file and block, so grouping by file, block and record needs no shuffle);
-    # only the lines of records that cross a block boundary move again.
-    crossing = (F.col("rec") <= F.col("blk") * BLOCK_LINES) | (
-        (F.col("rec") == F.col("tail.rec")) & F.col("tail.e")
-    )
-
-    def assemble(df: DataFrame, keys: list[str]) -> DataFrame:
-        grouped = df.groupBy(*keys).agg(
-            F.first("delimiter").alias("delimiter"),
-            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
-            F.max_by("e", "line_no").alias("open_at_end"),
-            F.max("damaged").alias("damaged"),
-        )
-        # A quote still open at the end of the file runs to the end, final LF included.
-        text = F.concat(
-            F.array_join(F.transform("parts", lambda t: t["line"]), "\n"),
-            F.when(F.col("open_at_end"), F.lit("\n")).otherwise(F.lit("")),
-        )
-        blk = F.floor((F.col("rec") - 1) / BLOCK_LINES).alias("blk")
-        return grouped.select(*FILE, blk, F.col("rec").alias("line_no"), "delimiter", text.alias("text"), (F.col("damaged") | F.col("open_at_end")).alias("damaged"))
-
-    inside = assemble(x.filter(~crossing), [*FILE, "blk", "rec"])
-    across = assemble(x.filter(crossing), [*FILE, "rec"])
-    return inside.unionByName(across)
+    x = x.select(*FILE, "line_no", rec.alias("rec"), e.alias("e"), damaged.alias("damaged"), F.coalesce("next_quote", "next_blk").alias("next"))
+    x = x.where((F.col("rec") != F.col("line_no")) | F.col("e") | F.col("damaged"))
+    if not resume:
+        # A field that never closes runs to the end of its file.
+        x = x.join(lines.groupBy(*FILE).agg((F.max("line_no") + 1).alias("end")), FILE).withColumn("next", F.coalesce("next", "end"))
+    # Lines up to the next quote lie in the field that is open.
+    until = F.when(F.col("e"), F.col("next") - 1).otherwise(F.col("line_no"))
+    return x.select(*FILE, F.explode(F.sequence("line_no", until)).alias("line_no"), "rec", "e", "damaged")
 
 
 def parse(recs: DataFrame) -> DataFrame:
@@ -293,19 +294,16 @@ def headers(parsed: DataFrame) -> DataFrame:
 
 
 def with_headers(parsed: DataFrame, header_filter: Column | None = None) -> DataFrame:
-    """Data records with their file's header, joined on (file, block).
+    """Data records with their file's header.
 
-    The header table (one row per file) is first repeated for every block of
-    its file, so the join groups are bounded by the block size: a file that
-    holds a third of all records is still joined by many tasks. Records of
-    files whose header fails ``header_filter`` are dropped.
+    Headers are one row per file, so they go to every task and the records stay
+    where they are, however many of them one file holds. Records of files whose
+    header fails ``header_filter`` are dropped.
     """
     hdr = headers(parsed)
     if header_filter is not None:
         hdr = hdr.filter(header_filter)
-    blocks = parsed.select(*FILE, "blk").distinct()
-    per_block = blocks.join(hdr, FILE)
-    return data_records(parsed).join(per_block, [*FILE, "blk"])
+    return data_records(parsed).join(F.broadcast(hdr), FILE)
 
 
 def data_records(parsed: DataFrame) -> DataFrame:
@@ -313,15 +311,6 @@ def data_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("line_no") > 1)
 
 
-def bind(fields: Column, header: Column, names: list[str]) -> list[Column]:
-    """Bind record fields to column names through the file's own header (first occurrence)."""
-    out = []
-    for n in names:
-        pos = F.array_position(header, F.lit(n))
-        out.append(F.when(pos > 0, F.try_element_at(fields, pos.cast("int"))).alias(n))
-    return out
-
-
 # --- reading real folders ----------------------------------------------------
 
 
@@ -360,21 +349,8 @@ def list_dump_files(spark: SparkSession, path: str, dump_id: str | None = None)
     return df.select(F.lit(dump_id).alias("dump_id"), rel.alias("file_name"), "length")
 
 
-def read_dump_files(spark: SparkSession, path: str, sep: str, dump_id: str | None = None) -> DataFrame:
-    """Physical lines of one dump folder (or one file) as a lines DataFrame.
-
-    Only LF ends a line (a CR belongs to the line's text). Line numbers come
-    from each split's start offset and the row order inside the split, summed
-    over the earlier splits of the same file; no file is read by one task
-    unless it is a single split.
-    """
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"dump path does not exist: {path}")
-    root = _qualified(spark, path)
-    single = not storage.is_dir(spark, path)
-    base = root.rsplit("/", 1)[0] if single else root
-    if dump_id is None:
-        dump_id = base.rsplit("/", 1)[-1]
+def _numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of text files with the path of their file and their number in it."""
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -391,12 +367,39 @@ def read_dump_files(spark: SparkSession, path: str, sep: str, dump_id: str | Non
     splits = splits.select(
         "path", "split", "first", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset")
     )
-    lines = raw.join(splits, ["path", "split"])
+    number = (F.col("offset") + F.col("seq") - F.col("first") + 1).alias("line_no")
+    return raw.join(splits, ["path", "split"]).select("path", number, "line")
+
+
+def read_single_files(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+    """Physical lines of files given by their own paths; ``dump_id`` is the name of the folder each lies in."""
+    parts = F.split("path", "/")
+    return _numbered_lines(spark, paths).select(
+        F.element_at(parts, -2).alias("dump_id"), F.element_at(parts, -1).alias("file_name"), "line_no", F.lit(sep).alias("delimiter"), "line"
+    )
+
+
+def read_dump_files(spark: SparkSession, path: str, sep: str, dump_id: str | None = None) -> DataFrame:
+    """Physical lines of one dump folder (or one file) as a lines DataFrame.
+
+    Only LF ends a line (a CR belongs to the line's text). Line numbers come
+    from each split's start offset and the row order inside the split, summed
+    over the earlier splits of the same file; no file is read by one task
+    unless it is a single split.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"dump path does not exist: {path}")
+    root = _qualified(spark, path)
+    single = not storage.is_dir(spark, path)
+    base = root.rsplit("/", 1)[0] if single else root
+    if dump_id is None:
+        dump_id = base.rsplit("/", 1)[-1]
+    lines = _numbered_lines(spark, path)
     rel = F.expr(f"substring(path, {len(base) + 2})")
     return lines.select(
         F.lit(dump_id).alias("dump_id"),
         rel.alias("file_name"),
-        (F.col("offset") + F.col("seq") - F.col("first") + 1).alias("line_no"),
+        "line_no",
         F.lit(sep).alias("delimiter"),
         "line",
     )

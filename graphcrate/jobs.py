@@ -485,10 +485,10 @@ def conform_stream_rejects(spark, tables_dir):
 
 
 def census_history(spark, tables_dir):
-    """The census of every column after each dump, each dump counted as it arrives."""
+    """The census of every column after each dump; the latest dump arrives when all before it are counted."""
     lines, catalog, store = lines_of(spark, tables_dir), catalog_of(spark, tables_dir), storage.new_work_path(spark, "census")
-    for dump in sorted(r.dump_id for r in lines.select("dump_id").distinct().collect()):
-        census_so_far = update_census(lines.where(F.col("dump_id") == dump), store, catalog)
+    for latest in sorted(r.dump_id for r in lines.select("dump_id").distinct().collect())[-2:]:
+        census_so_far = update_census(lines.where(F.col("dump_id") <= latest), store, catalog)
     return census_so_far
 
 

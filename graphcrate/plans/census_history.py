@@ -51,7 +51,8 @@ def update_census(lines: DataFrame, store: str, catalog: Catalog) -> DataFrame:
     """Count the dumps in ``lines`` that ``store`` doesn't know yet; return the census after each dump so far.
 
     Dumps count in ``dump_id`` order, so a new one must come after those
-    stored; one that is there already changes nothing. Returns dump_id, space,
+    stored; one that is there already changes nothing. However many are new,
+    they are read in one pass and each gets its own census. Returns dump_id, space,
     kind, label, position, column_name, n_records, n_filled and
     n_distinct_estimate, all for the accepted records of this and all earlier dumps.
     """
@@ -62,7 +63,7 @@ def update_census(lines: DataFrame, store: str, catalog: Catalog) -> DataFrame:
         # One id for each dump.
         known = sorted(r.dump_id for r in stored.select("dump_id").distinct().collect())
         before = stored.where(F.col("dump_id") == known[-1])
-    fresh = lines.where(~F.col("dump_id").isin(known))
+    fresh = lines.where(~F.col("dump_id").isin(known)) if known else lines
     ids = sorted(r.dump_id for r in fresh.select("dump_id").distinct().collect())
     if ids and known and ids[0] < known[-1]:
         raise ValueError(f"dump {ids[0]} comes before {known[-1]}, which is already counted")
@@ -71,13 +72,13 @@ def update_census(lines: DataFrame, store: str, catalog: Catalog) -> DataFrame:
         staged, _ = dumpread.stage_records(fresh, run)
         counts = reduce(DataFrame.unionByName, [_count(staged, ref, catalog[ref]) for ref in catalog])
         columns = catalog.to_table(spark).select(*COLUMN)
-        every = columns.select(F.explode(F.array(*map(F.lit, ids))).alias("dump_id"), *COLUMN)
+        every = spark.createDataFrame([(i,) for i in ids], "dump_id string").crossJoin(F.broadcast(columns))
         rows = every.join(counts, ["dump_id", *COLUMN[:4]], "left")
         rows = rows if before is None else rows.unionByName(before)
         so_far = Window.partitionBy(*COLUMN[:4]).orderBy("dump_id")
         total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c)
         merged = rows.select("dump_id", *COLUMN, total("n_records"), total("n_filled"), F.hll_union_agg("sketch").over(so_far).alias("sketch"))
-        commit_parquet(merged.where(F.col("dump_id").isin(ids)), f"{store}/{ids[0]}")
+        commit_parquet(merged.where(F.col("dump_id") >= ids[0]), f"{store}/{ids[0]}")
         storage.delete(spark, run)
     estimate = F.when(F.col("n_filled") > 0, F.hll_sketch_estimate("sketch")).otherwise(0).cast("double")
     return spark.read.parquet(f"{store}/*").select("dump_id", *COLUMN, "n_records", "n_filled", estimate.alias("n_distinct_estimate"))

@@ -21,6 +21,20 @@ def catalog(spark) -> Catalog:
     return Catalog({CITY: schema})
 
 
+def test_many_dumps_are_counted_in_two_steps(spark, scratch, monkeypatch):
+    texts = ["_vertexId,people", "a,1", "b,", "c,x"]
+    rows = [(f"d{d}", "tag__geo__city.csv", n, ",", f"{t}" if n < 2 else f"{d}{t}") for d in range(5) for n, t in enumerate(texts, 1)]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{scratch}/dump_lines.parquet")
+    catalog(spark).to_table(spark).write.parquet(f"{scratch}/label_schema.parquet")
+    calls, update = [], jobs.update_census
+    monkeypatch.setattr(jobs, "update_census", lambda *args: calls.append(1) or update(*args))
+    got = {(r.dump_id, r.column_name): (r.n_records, r.n_filled, r.n_distinct_estimate) for r in jobs.census_history(spark, scratch).collect()}
+    assert len(calls) == 2
+    for d in range(5):
+        assert got[f"d{d}", "_vertexId"] == pytest.approx((2 * d + 2, 2 * d + 2, 2 * d + 2), rel=0.01)
+        assert got[f"d{d}", "people"] == pytest.approx((2 * d + 2, d + 1, 1), rel=0.01)
+
+
 def test_only_lines_with_quotes_are_ordered(spark):
     # The open quote is made up for the test.
     texts = ["_vertexId,people", "a,1", '"b', "c", "d", 'e",2', "f,3"]

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from graphcrate import storage
 
 
-def commit_parquet(df: DataFrame, path: str) -> bool:
+def commit_parquet(df: DataFrame, path: str, *folder_by: str) -> bool:
     """Write ``df`` to ``path`` so that the folder appears only once complete.
 
     The rows go to a fresh attempt folder beside ``path`` which is renamed to
     ``path`` after the write job commits. When ``path`` already exists (an
     earlier run finished it) nothing is written and False is returned. An
     interrupted attempt leaves only an ``_attempt-*`` folder, which Spark
-    doesn't read, never a partial ``path``.
+    doesn't read, never a partial ``path``. Each value of the ``folder_by``
+    columns gets a folder of its own in ``path``.
     """
     spark = df.sparkSession
     if storage.exists(spark, path):
         return False
     parent, name = path.rstrip("/").rsplit("/", 1)
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex[:12]}-{name}"
-    df.write.mode("errorifexists").parquet(attempt)
+    df.write.mode("errorifexists").partitionBy(*folder_by).parquet(attempt)
     storage.rename(spark, attempt, path)
     return True
 

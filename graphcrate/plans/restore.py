@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -287,6 +288,64 @@ def _restore_whole(spark: SparkSession, dump: str, out: str, existing: Graph | N
     return report.select(name, "space", "kind", "label", "rows_read", F.lit(0).cast("bigint").alias("rows_rejected"), "rows_stored")
 
 
+def _label_of_file(path: str) -> LabelRef:
+    """The label that a single data file routes to by its own name; fails if it routes to none."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    ref = LabelRef.parse_dir_name(name[:-4]) if name.endswith(".csv") else None
+    if ref is None:
+        raise ValueError(f"not a data file name: {name}")
+    return ref
+
+
+def import_single_files(spark: SparkSession, files: dict[str, str], out: str, catalog: Catalog) -> DataFrame:
+    """Load dump files given by their own paths, each alone into an empty target, all in one pass; report each file.
+
+    ``files`` maps each path to its delimiter. The rules are those of
+    ``import_dumps`` for one file. A file's typed rows are in
+    ``out/<label>/dump_id=<folder of the file>``, its refused records in
+    ``out/_rejects/<label>/dump_id=<folder>``. Nothing is loaded if a path is
+    missing or a name doesn't route. Returns dump_id, file_name, space, kind,
+    label, rows_read, rows_rejected and rows_stored, which are 0 for labels
+    that the catalog doesn't know.
+    """
+    labels = {tuple(path.rsplit("/", 2)[-2:]): _label_of_file(path) for path in files}
+    if len(labels) < len(files):
+        raise ValueError("two of the files have the same name and folder name")
+    by_sep: dict[str, list[str]] = {}
+    for path, sep in files.items():
+        by_sep.setdefault(sep, []).append(path)
+    lines = reduce(DataFrame.unionByName, [dumps.read_single_files(spark, paths, sep) for sep, paths in by_sep.items()])
+    run = storage.new_work_path(spark, "single")
+    staged, digest = dumpread.stage_records(lines, f"{run}/records")
+    claim(spark, out, {"single": digest, "columns": {ref.dir_name: catalog[ref].simpleString() for ref in catalog}})
+
+    def load(ref: LabelRef) -> DataFrame:
+        schema, keys, recs = catalog[ref], ["dump_id", *ref.keys], dumpread.staged_label(staged, ref)
+        dumpread.conform_records(recs, ref, schema).write.parquet(f"{run}/typed/{ref.dir_name}")
+        conformed = spark.read.parquet(f"{run}/typed/{ref.dir_name}")
+        commit_parquet(dumpread.rejected(conformed).repartitionByRange("dump_id", "line_no"), f"{out}/{REJECTS_DIR}/{ref.dir_name}", "dump_id")
+        winners = latest_per_key(dumpread.accepted(conformed, schema), keys, dumpread.META).drop(*dumpread.META[1:])
+        # By range, a file's rows lie in few tasks and a large file's rows in several.
+        commit_parquet(winners.repartitionByRange(*[col(k) for k in keys]), f"{out}/{ref.dir_name}", "dump_id")
+        commit_parquet(file_counts(conformed, dumps.headers(recs)), f"{out}/{FILES_DIR}/{ref.dir_name}")
+        stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("dump_id", T.StringType())])).parquet(f"{out}/{ref.dir_name}")
+        return spark.read.parquet(f"{out}/{FILES_DIR}/{ref.dir_name}").join(stored.groupBy("dump_id").agg(F.count(F.lit(1)).alias("n_stored")), "dump_id", "left")
+
+    try:
+        counts = reduce(DataFrame.unionByName, in_load_order(catalog, load).values())
+    finally:
+        storage.delete(spark, run)
+    names = [(*file, ref.space, ref.kind, ref.label) for file, ref in labels.items()]
+    listed = spark.createDataFrame(names, "dump_id string, file_name string, space string, kind string, label string")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return listed.join(counts, dumps.FILE, "left").select(
+        *listed.columns,
+        count(F.col("n_records")).alias("rows_read"),
+        count(F.col("n_damaged") + F.col("n_rejected")).alias("rows_rejected"),
+        count(F.col("n_stored")).alias("rows_stored"),
+    )
+
+
 def import_graph(
     spark: SparkSession,
     dump_paths: Sequence[str] | str,
@@ -321,9 +380,7 @@ def import_graph(
         if not storage.exists(spark, p):
             raise FileNotFoundError(f"dump path does not exist: {p}")
         if not storage.is_dir(spark, p):
-            name = p.rstrip("/").rsplit("/", 1)[-1]
-            if not (name.endswith(".csv") and LabelRef.parse_dir_name(name[:-4])):
-                raise ValueError(f"not a data file name: {name}")
+            _label_of_file(p)
         lines = dumps.read_dump_files(spark, p, sep or dumps.DELIMITERS[0], dump_id=f"{i:06d}")
         if sep is None:
             found = dumps.detect_delimiters(lines).first()

@@ -35,6 +35,26 @@ def test_many_dumps_are_counted_in_two_steps(spark, scratch, monkeypatch):
         assert got[f"d{d}", "people"] == pytest.approx((2 * d + 2, d + 1, 1), rel=0.01)
 
 
+def test_files_are_imported_together_but_each_alone(spark, scratch):
+    files = {}
+    for folder, sep, text in (("one", ",", "_vertexId,people\na,1\na,2\nb,x\n"), ("two", "|", "people|_vertexId\n7|a\n"), ("none", ",", "_vertexId,people\n")):
+        os.makedirs(f"{scratch}/{folder}")
+        path = f"{scratch}/{folder}/tag__geo__city.csv"
+        with open(path, "w") as f:
+            f.write(text)
+        files[path] = sep
+    report = restore.import_single_files(spark, files, f"{scratch}/out", catalog(spark))
+    assert {r.dump_id: (r.rows_read, r.rows_rejected, r.rows_stored) for r in report.collect()} == {"one": (3, 1, 1), "two": (1, 0, 1), "none": (0, 0, 0)}
+    stored = spark.read.parquet(f"{scratch}/out/{CITY.dir_name}")
+    assert {(r.dump_id, r["_vertexId"], r.people) for r in stored.collect()} == {("one", "a", 2), ("two", "a", 7)}
+    refused = spark.read.parquet(f"{scratch}/out/_rejects/{CITY.dir_name}").collect()
+    assert [(r.dump_id, r.line_no, r.reason) for r in refused] == [("one", 4, "bad_value")]
+    for bad, error in ((f"{scratch}/one/city.csv", ValueError), (f"{scratch}/three/tag__geo__city.csv", Exception)):
+        with pytest.raises(error):
+            restore.import_single_files(spark, {**files, bad: ","}, f"{scratch}/failed", catalog(spark))
+        assert not os.path.exists(f"{scratch}/failed")
+
+
 def test_only_lines_with_quotes_are_ordered(spark):
     # The open quote is made up for the test.
     texts = ["_vertexId,people", "a,1", '"b', "c", "d", 'e",2', "f,3"]

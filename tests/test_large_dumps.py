@@ -64,3 +64,14 @@ def test_only_lines_with_quotes_are_ordered(spark):
     plan = recs._jdf.queryExecution().optimizedPlan().toString().splitlines()
     windows = [i for i, line in enumerate(plan) if "Window [" in line]
     assert windows and all(any("Contains(line" in line for line in plan[i:]) for i in windows)
+
+
+def test_a_flat_file_is_written_by_many_tasks(spark, scratch):
+    path = f"{scratch}/tag__geo__city.csv"
+    storage.write_text(spark, path, "an earlier file with a checksum of its own")
+    for n in (3000, 2000):
+        rows = spark.range(0, n, 1, 7).selectExpr("concat('city', id) AS _vertexId", "cast(id AS int) AS people")
+        csvsink.write_plain_file(rows, path)
+        read = [r.value for r in spark.read.text(path).collect()]
+        assert read[0] == "_vertexId,people" and sorted(read[1:]) == sorted(f"city{i},{i}" for i in range(n))
+    assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["tag__geo__city.csv"]

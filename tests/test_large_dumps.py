@@ -75,3 +75,10 @@ def test_a_flat_file_is_written_by_many_tasks(spark, scratch):
         read = [r.value for r in spark.read.text(path).collect()]
         assert read[0] == "_vertexId,people" and sorted(read[1:]) == sorted(f"city{i},{i}" for i in range(n))
     assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["tag__geo__city.csv"]
+
+
+def test_a_store_that_cannot_join_files_gets_a_flat_file_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "can_join_files", lambda *args: False)
+    csvsink.write_plain_file(spark.range(0, 50, 1, 3).selectExpr("id AS _vertexId"), f"{scratch}/flat.csv")
+    read = [r.value for r in spark.read.text(f"{scratch}/flat.csv").collect()]
+    assert read[0] == "_vertexId" and sorted(map(int, read[1:])) == list(range(50))

@@ -36,6 +36,9 @@ LINES_COLUMNS = ["dump_id", "file_name", "line_no", "delimiter", "line"]
 # so this bounds the rows one task sorts per block.
 BLOCK_LINES = 1 << 16
 
+# Lines per bitmap of marked lines; Spark's bitmaps have this many bits.
+BITMAP_LINES = 1 << 15
+
 SKIP_REASONS = ("nested", "not_csv", "bad_name", "unknown_kind")
 
 
@@ -142,6 +145,8 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     one are ordered and followed (see ``_shared_lines``), which gives the lines
     of all records that are damaged or span lines. Those are put together;
     every other line is a record by itself and is neither sorted nor grouped.
+    To tell them apart, every task gets one bit for each line of files with such
+    records, so that the lines themselves needn't be moved, however many there are.
     """
     # Keys are made non-nullable so that no inferred null filter makes the uses of the lines differ.
     x = lines.select(
@@ -152,9 +157,10 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     )
     shared = _shared_lines(x, resume)
     place = [*FILE, "line_no"]
+    x, in_shared = _marked(x, shared)
     block = lambda n: F.coalesce(F.floor((F.col(n) - 1) / BLOCK_LINES), F.lit(0)).alias("blk")
-    alone = x.join(shared, place, "left_anti").select(*FILE, block("line_no"), "line_no", "delimiter", F.col("line").alias("text"), F.lit(False).alias("damaged"))
-    grouped = x.join(shared, place).groupBy(*FILE, "rec").agg(
+    alone = x.where(~in_shared).select(*FILE, block("line_no"), "line_no", "delimiter", F.col("line").alias("text"), F.lit(False).alias("damaged"))
+    grouped = x.where(in_shared).join(shared, place).groupBy(*FILE, "rec").agg(
         F.first("delimiter").alias("delimiter"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         F.max_by("e", "line_no").alias("open_at_end"),
@@ -170,6 +176,15 @@ def records(lines: DataFrame, resume: bool = False) -> DataFrame:
     )
 
 
+def _marked(lines: DataFrame, marked: DataFrame) -> tuple[DataFrame, Column]:
+    """``lines`` with a condition that holds for those whose file and line number are in ``marked``."""
+    bitmap, bit = F.floor(F.col("line_no") / BITMAP_LINES), F.pmod("line_no", F.lit(BITMAP_LINES))
+    bits = marked.groupBy(*FILE, bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_marked = F.when(F.col("bits").isNull(), False).otherwise(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return lines.withColumn("bitmap", bitmap).join(F.broadcast(bits), [*FILE, "bitmap"], "left"), is_marked
+
+
 def _shared_lines(lines: DataFrame, resume: bool) -> DataFrame:
     """Lines of damaged records and of those that span lines: dump_id, file_name, line_no, rec, e, damaged.
 
@@ -193,14 +208,17 @@ def _shared_lines(lines: DataFrame, resume: bool) -> DataFrame:
     """
     blk_w, upto, per_file = _prefix_windows()
     # Lines are shuffled to their (file, block) first, so that the table of
-    # blocks and the lines joined with it plan the same exchange.
-    x = lines.where(F.col("line").contains('"')).withColumn("blk", F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0))).repartition(*FILE, "blk")
-    x = x.select(
-        "*",
+    # blocks and the lines joined with it plan the same exchange. What a line does
+    # to the quote state is found before, so its text stays where it is.
+    x = lines.where(F.col("line").contains('"')).select(
+        *FILE,
+        "line_no",
+        F.coalesce(F.floor((F.col("line_no") - 1) / BLOCK_LINES), F.lit(0)).alias("blk"),
         csvtext.opens_quote_from_record_start(F.col("line"), F.col("delimiter")).alias("a"),
         csvtext.opens_quote_from_inside(F.col("line"), F.col("delimiter")).alias("b"),
-        F.lead("line_no").over(blk_w).alias("next_quote"),
+        (csvtext.closes_quote(F.col("line")) if resume else F.lit(False)).alias("closes"),
     )
+    x = x.repartition(*FILE, "blk").select("*", F.lead("line_no").over(blk_w).alias("next_quote"))
     a, b = F.col("a"), F.col("b")
     # g: 0 identity, 1 flip, 2 constant "outside", 3 constant "inside".
     g = F.when(a == b, a.cast("int") + 2).when(a, F.lit(1)).otherwise(F.lit(0))
@@ -241,7 +259,7 @@ def _shared_lines(lines: DataFrame, resume: bool) -> DataFrame:
         F.min("line_no").alias("first_quote"),
         F.max(F.when(F.col("s_if0") == 0, F.col("line_no"))).alias("last0"),
         F.max(F.when(F.col("s_if1") == 0, F.col("line_no"))).alias("last1"),
-        F.max(F.when(csvtext.closes_quote(F.col("line")), F.col("line_no"))).alias("close") if resume else F.lit(None).cast("bigint").alias("close"),
+        F.max(F.when(F.col("closes"), F.col("line_no"))).alias("close"),
     )
     upto_b = per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_b = per_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphcrate import jobs
+from graphcrate.sources import dumps
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -50,3 +51,15 @@ def test_projection_and_filter_reach_the_scan(spark, tables_dir):
 def test_latest_version_is_combined_before_the_shuffle(spark, tables_dir):
     plan = plan_of(jobs.upsert_edges(spark, tables_dir))
     assert "partial_max(" in plan
+
+
+def test_lines_that_are_records_by_themselves_are_not_shuffled(spark):
+    lines = spark.createDataFrame([("d", "tag__s__a.csv", 1, ",", "_vertexId")], "dump_id string, file_name string, line_no bigint, delimiter string, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to send to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(dumps.records(lines, resume=True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftAnti" not in plan and "LeftOuter, BuildRight" in plan, plan

@@ -70,3 +70,12 @@ def test_only_changed_buckets_are_written_and_a_stopped_backup_is_applied_again(
     folders = lambda dump: [n for n, _ in storage.children(spark, f"{out}/{ref.dir_name}/version={dump}") if n.startswith("__bucket")]
     assert len(folders("b0")) > 15 and 1 <= len(folders("b1")) <= 2 and not folders("b2")
     assert rf.roll_forward(files, lines, out, catalog, bucket_rows=10).count() == 3
+
+
+def test_all_backups_to_apply_are_read_in_one_pass(spark, scratch, monkeypatch):
+    files, lines, catalog = invented(spark, *[f"_vertexId,x,t\n1,1,t{i}" for i in range(3)])
+    passes, stage = [], rf.dumpread.stage_records
+    monkeypatch.setattr(rf.dumpread, "stage_records", lambda lines, path: passes.append(path) or stage(lines, path))
+    got = [tuple(r)[4:] for r in rf.roll_forward(files, lines, f"{scratch}/onepass", catalog).collect()]
+    assert got == [(1, 0, 0, 0, 0, 1), (0, 1, 0, 0, 0, 1), (0, 1, 0, 0, 0, 1)]
+    assert len(passes) == 1

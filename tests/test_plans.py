@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphcrate import jobs
+from graphcrate.graph import Graph, LabelRef
+from graphcrate.operators import census
 from graphcrate.sources import dumps
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,3 +65,11 @@ def test_lines_that_are_records_by_themselves_are_not_shuffled(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "LeftAnti" not in plan and "LeftOuter, BuildRight" in plan, plan
+
+
+def test_a_profile_holds_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, 0.0, "a"), (2, -0.0, ""), (3, float("nan"), None), (3, float("nan"), "a")], "_vertexId bigint, x double, t string")
+    profile = census.column_profile(Graph(spark, {LabelRef("s", "tag", "a"): rows}))
+    # Counting several columns at once copies each row once per column.
+    assert "Expand" not in plan_of(profile)
+    assert [tuple(r)[3:] for r in profile.sort("position").collect()] == [(0, "_vertexId", "bigint", 4, 4, 3), (1, "x", "double", 4, 4, 2), (2, "t", "string", 4, 3, 2)]

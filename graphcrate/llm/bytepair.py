@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 #: How byte-level BPE splits text before merging (the published pattern of this tokenizer family).
@@ -348,12 +349,48 @@ class Encoder:
                 self.memo[" " + text] = np.array([i], "<u4").tobytes()
 
 
+class TextEncoder:
+    """Ids of whole texts, split and merged in compiled code; much text with rare words takes a third of :class:`Encoder`'s time.
+
+    That code joins any neighbours that make up a token, whether or not the
+    merge list names the pair. The ids are the same: a token that its own bytes
+    merge to arises from one pair only, and tokens that never arise are left out.
+    """
+
+    def __init__(self, path: str):
+        self.encoder = load_encoder(path)
+        table = self.encoder.table
+        tokens = list(dict.fromkeys([*table.byte_ids.tolist(), *table.merged.tolist()]))
+        own = table.merge([table.token_bytes[i] for i in tokens])
+        tokens = [i for i, ids in zip(tokens, own) if ids == i.to_bytes(4, "little")]
+        ranks = {table.token_bytes[i]: rank for rank, i in enumerate(tokens)}
+        special = {text: len(tokens) + k for k, text in enumerate(table.special)}
+        self.special = set(special)
+        self.ids = np.array([*tokens, *table.special.values()], "<u4")
+        self.core = tiktoken.Encoding("texts", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens=special)._core_bpe
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian uint32 bytes."""
+        try:
+            ranks = self.core.encode_to_tiktoken_buffer(text, self.special)
+        except ValueError:
+            # The compiled pattern gives up on runs of more than about a million white-space characters.
+            return self.encoder.encode([text])[0]
+        return self.ids[np.frombuffer(ranks, np.uint32)].tobytes()
+
+
 @functools.lru_cache(maxsize=2)
 def load_encoder(path: str) -> Encoder:
     """One encoder for each worker process and tokenizer file."""
     return Encoder(MergeTable(path))
 
 
+@functools.lru_cache(maxsize=2)
+def load_text_encoder(path: str) -> TextEncoder:
+    """One encoder of whole texts for each worker process and tokenizer file."""
+    return TextEncoder(path)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

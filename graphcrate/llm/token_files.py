@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphcrate.llm.bytepair import load_encoder, text_blocks
+from graphcrate.llm.bytepair import load_text_encoder, text_blocks
 
 SEGMENT_IDS = 1_000_000
 RANK_BITS = 512
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         from pyspark import TaskContext
 
         part, seq, keys, ids = TaskContext.get().partitionId(), 0, [], []
-        encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = load_text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
 
         def segment():
             flat = np.frombuffer(b"".join(ids), "<u4")
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         held = 0
         for block, texts in text_blocks(batches):
-            for key, got in zip(block.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for key, got in zip(block.column("doc_id").to_pylist(), map(encoder.encode, texts)):
                 keys.append(key)
                 ids.append(got + end)
                 held += len(ids[-1]) // 4

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +69,21 @@ def test_token_stream_emits_the_same_ids_for_any_block_size(tokenizer, size):
         assert ids == library_ids(tokenizer, text)
 
 
+def test_whole_texts_get_the_ids_of_the_tokenizers_library_in_less_time(tokenizer):
+    rng = random.Random(8)
+    whole, pieces = bytepair.TextEncoder(tokenizer), bytepair.Encoder(bytepair.MergeTable(tokenizer))
+    rare = [" ".join("".join(rng.choices("etaoinshr", k=rng.randint(3, 12))) for _ in range(2000)) for _ in range(100)]
+    for text in [*ODD_TEXTS, rare[0], " é\u0085\u00a0\t x" * 9, "ab" * 5000]:
+        assert whole.encode(text or "") == library_ids(tokenizer, text)
+    long_run = " \n" * 1_500_000 + "end"
+    assert whole.encode(long_run) == pieces.encode([long_run])[0]
+    begin = time.process_time()
+    ids = [whole.encode(text) for text in rare]
+    middle = time.process_time()
+    assert ids == pieces.encode(rare)
+    assert middle - begin < time.process_time() - middle
+
+
 def test_token_files_give_back_every_id(spark, scratch, tokenizer):
     ids = np.array([0, 5, 255, 256, 70_000, 2**32 - 1] * 300, np.uint32)
     levels = token_files.pack(ids)

@@ -40,6 +40,8 @@ FIRST_CELL = 2.0**-14
 COUNTERS = 1 << 20
 #: Texts with one early shingle that are compared in one go.
 PART = 2000
+#: Ids whose texts are wanted are marked in so many numbers of 64 bits.
+MARKS = 1 << 19
 #: Room for rounding where sizes are compared with shares of sizes.
 SLACK = 1e-6
 
@@ -144,10 +146,23 @@ def _picked(keys: DataFrame) -> DataFrame:
     return pairs.select(F.least("member", "pick").alias("a"), F.greatest("member", "pick").alias("b"))
 
 
+def _wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among ``ids``, and a few others whose hashes fall on the same marks.
+
+    A join after this moves about as many texts as it keeps, not the whole corpus. The size of the marks is bounded.
+    """
+    mark, bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark"), F.pmod(F.hash("doc_id"), F.lit(64)).alias("bit")
+    marks = ids.select(mark, bit).groupBy("mark").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    found = rows.select("*", mark, bit).join(F.broadcast(marks), "mark")
+    return found.where(F.getbit("bits", F.col("bit")) == 1).select(rows.columns)
+
+
 def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose texts are similar."""
     pairs = stage(pairs.distinct(), "pairs")
-    texts = rows.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Spark would move a semi join before the marks, where it meets all texts.
+    texts = _wanted(rows, ids).join(ids, "doc_id").dropDuplicates(["doc_id"])
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     links = both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint, similarity double")
@@ -196,7 +211,7 @@ def _candidates(rows: DataFrame, members: DataFrame) -> DataFrame:
     only texts with a common early shingle are paired. Where it stands also
     limits the sizes that fit together.
     """
-    texts = rows.join(members, "doc_id").select("doc_id", "component", "text")
+    texts = _wanted(rows, members).join(members, "doc_id").select("doc_id", "component", "text")
     counts = texts.mapInArrow(_count_shingles, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(COUNTERS, np.int64)
     common[counts.column("counter").to_numpy()] = counts.column("n").to_numpy()

@@ -181,6 +181,14 @@ def test_near_duplicates(spark):
     assert {r.doc_id for r in dart_minhash.keep_one_of_each(table(spark, rows)).collect()} == {3, 4, 1, 2, None}
 
 
+def test_only_texts_to_compare_reach_a_join(spark):
+    rows = spark.range(-5000, 5000).selectExpr("if(id = 0, null, id) doc_id", "string(id) text")
+    ids = rows.where("doc_id % 50 = 0").select("doc_id")
+    got = {r.doc_id for r in dart_minhash._wanted(rows, ids.union(ids)).collect()}
+    assert {r.doc_id for r in ids.collect()} <= got and len(got) < 210
+    assert dart_minhash._wanted(rows, ids.limit(0)).count() == 0
+
+
 def test_near_duplicate_classes_equal_brute_force_in_a_spread_out_group(spark):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(120)]
